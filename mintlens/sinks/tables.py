@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
@@ -32,3 +33,21 @@ def write_id_list(spark: SparkSession, ids: DataFrame, column: str, name: str,
     target = path or scratch_path(spark, name)
     distinct_ids.orderBy(column).coalesce(1).write.mode("overwrite").text(target)
     return target
+
+
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str,
+                    key: list[str]) -> DataFrame:
+    """Append rows whose key is not yet in the Parquet table at ``path``.
+
+    Keys already stored are skipped (first write wins), so replaying the
+    same rows changes nothing.  Returns the table after the append.
+    """
+    fresh = rows.dropDuplicates(key)
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    if existing is not None:
+        fresh = fresh.join(existing.select(*key), key, "left_anti")
+    fresh.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
