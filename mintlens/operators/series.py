@@ -59,10 +59,11 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
     * ``bad_seen``: whether a NULL or NaN price occurred at positions 1..i.
     """
     key = list(key)
-    pts = distinct_points(history) if dedupe else history
-    pts = pts.withColumn("_ts", F.unix_micros(F.col("timestamp")))
+    pts = history.withColumn("_ts", F.unix_micros(F.col("timestamp")))
 
-    # 1. Extent of every series: one small row per series.
+    # 1. Extent of every series: one small row per series, from a narrow
+    #    scan with map-side partial aggregation.  Repeats only make the
+    #    count (used to size chunks) slightly larger.
     extent = pts.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_ts").alias("_t0"),
@@ -73,9 +74,13 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
         *key, "_t0",
         (F.floor((F.col("_t1") - F.col("_t0")) / n_chunks) + 1).alias("_width"))
 
-    # 2. Order inside each (series, chunk): bounded work per task.
+    # 2. One shuffle by (series, chunk); de-duplication and ordering both
+    #    run on that partitioning, with bounded work per task.
     rows = pts.join(extent, key).withColumn(
         "_chunk", F.floor((F.col("_ts") - F.col("_t0")) / F.col("_width")))
+    rows = rows.repartition(*key, "_chunk")
+    if dedupe:
+        rows = rows.distinct()
     w = Window.partitionBy(*key, "_chunk").orderBy(*series_order(pts))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     price_nan = nan_if_null(F.col("price"))
@@ -105,7 +110,7 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
 
     out = rows.join(chunks, [*key, "_chunk"])
     return out.select(
-        *[c for c in pts.columns if c != "_ts"],
+        *history.columns,
         (F.col("_offset") + F.col("_rn")).cast("int").alias("position"),
         F.when(F.col("_rn") == 1, F.col("_prior_last"))
          .otherwise(F.col("_prev_in")).alias("prev_price"),
