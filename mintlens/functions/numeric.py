@@ -35,11 +35,11 @@ def ieee_div(num: Column, den: Column) -> Column:
 
     Pass column references or cheap expressions: ``num`` is used four times.
     """
-    return F.when(
-        den == 0,
-        F.when(F.isnan(num), nan()).when(num > 0, pos_inf())
-        .when(num < 0, neg_inf()).otherwise(nan()),
-    ).otherwise(num / den)
+    return (
+        F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
+        .when(den == 0, F.when(F.isnan(num), nan()).when(num > 0, pos_inf())
+              .when(num < 0, neg_inf()).otherwise(nan()))
+        .otherwise(num / den))
 
 
 def ieee_ln(c: Column) -> Column:
