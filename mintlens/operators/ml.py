@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,24 +47,38 @@ def pca_projection(standardized: DataFrame, k: int = 2,
     Components are the unit eigenvectors of the covariance with the largest
     eigenvalues, each signed so that its largest-magnitude loading is
     positive; ``explained{i}`` is eigenvalue i over the sum of all.  The
-    covariance is computed by MLlib across the cluster; only the small
-    ``len(columns) x k`` loading matrix reaches the driver.
+    covariance is one aggregation of column cross-products across the
+    cluster (partial sums per partition); only the ``d x d`` matrix reaches
+    the driver, where it is decomposed.  Empty input gives an empty result.
     """
-    vec = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(
-        standardized.select(key, label, *columns))
-    model = PCA(k=k, inputCol="_features", outputCol="_pcs").fit(vec)
-    loadings = model.pc.toArray()
-    explained = model.explainedVariance.toArray()
+    cols = list(columns)
+    d = len(cols)
+    sums = [F.avg(F.col(cols[i]) * F.col(cols[j])).alias(f"c{i}_{j}")
+            for i in range(d) for j in range(i, d)]
+    row = standardized.agg(F.count(F.lit(1)).alias("n"), *sums).first()
     out = [F.col(key), F.col(label)]
+    if not row["n"]:
+        nulls = [F.lit(None).cast("double").alias(f"pc{i + 1}") for i in range(k)]
+        nulls += [F.lit(None).cast("double").alias(f"explained{i + 1}") for i in range(k)]
+        return standardized.select(*out, *nulls)
+    cov = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1]
+    values, vectors = values[order], vectors[:, order]
+    total = float(values.sum())
     for i in range(k):
-        v = loadings[:, i]
+        v = vectors[:, i]
         if v[np.argmax(np.abs(v))] < 0:
             v = -v
         proj = None
-        for coef, c in zip(v, columns):
+        for coef, c in zip(v, cols):
             term = F.lit(float(coef)) * F.col(c)
             proj = term if proj is None else proj + term
         out.append(proj.alias(f"pc{i + 1}"))
     for i in range(k):
-        out.append(F.lit(float(explained[i])).alias(f"explained{i + 1}"))
+        share = float(values[i]) / total if total else float("nan")
+        out.append(F.lit(share).alias(f"explained{i + 1}"))
     return standardized.select(*out)

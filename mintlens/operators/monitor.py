@@ -285,12 +285,93 @@ def keep_by_interval(times_us: np.ndarray, interval_us: int) -> np.ndarray:
     return np.asarray(kept, dtype=np.int64)
 
 
-def _sample_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("timestamp", kind="stable")
-    tier = int(pdf["monitoring_tier"].iloc[0])
-    interval_us = TIER_INTERVAL_S.get(tier, DEFAULT_INTERVAL_S) * 1_000_000
-    t = pdf["timestamp"].astype("datetime64[us]").to_numpy().astype(np.int64)
-    idx = keep_by_interval(t, interval_us)
+# Polls are cut into chunks of this many tier intervals per mint.  Each chunk
+# is one task, so a mint with a large share of the polls is spread over
+# ``lifetime / (CHUNK_INTERVALS * interval)`` tasks.
+CHUNK_INTERVALS = 32
+
+_I64_MIN = np.iinfo(np.int64).min
+
+
+def chunk_exit_map(times_us: np.ndarray, interval_us: int,
+                   chunk_start_us: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Step map of one chunk from entry threshold to exit threshold.
+
+    The entry threshold is the earliest time a poll may be kept (last kept
+    poll of an earlier chunk plus the interval, or the admission time); it
+    is below ``chunk_start + interval``.  The exit threshold is the last
+    poll kept in the chunk plus the interval.  Returns arrays ``lo, hi,
+    exit``: an entry ``theta`` with ``lo < theta <= hi`` exits at ``exit``;
+    an entry above every ``hi`` keeps nothing here and passes on unchanged.
+    """
+    t = times_us
+    n = len(t)
+    nxt = np.searchsorted(t, t + interval_us, side="left")
+    last = int(np.searchsorted(t, chunk_start_us + interval_us, side="left"))
+    cand = np.arange(min(last, n - 1) + 1)
+    pos = cand.copy()
+    while True:
+        step = nxt[pos]
+        moving = step < n
+        if not moving.any():
+            break
+        pos = np.where(moving, step, pos)
+    exits = t[pos] + interval_us
+    lo = np.concatenate([[_I64_MIN], t[cand[:-1]]])
+    hi = t[cand]
+    # Entries whose paths merge share one exit: keep one row per run.
+    run_end = np.append(exits[1:] != exits[:-1], True)
+    run_start = np.insert(run_end[:-1], 0, True)
+    return lo[run_start], hi[run_end], exits[run_end]
+
+
+_EXIT_SCHEMA = T.StructType([
+    T.StructField("mint", T.StringType()),
+    T.StructField("_chunk", T.LongType()),
+    T.StructField("_start", T.LongType()),
+    T.StructField("_lo", T.LongType()),
+    T.StructField("_hi", T.LongType()),
+    T.StructField("_exit", T.LongType()),
+])
+
+_ENTRY_SCHEMA = T.StructType([
+    T.StructField("mint", T.StringType()),
+    T.StructField("_chunk", T.LongType()),
+    T.StructField("_entry", T.LongType()),
+])
+
+
+def _chunk_exits(pdf: pd.DataFrame) -> pd.DataFrame:
+    t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
+    interval_us = int(pdf["_iv"].iloc[0])
+    start = int(pdf["_start"].iloc[0])
+    chunk = int(pdf["_chunk"].iloc[0])
+    lo, hi, ex = chunk_exit_map(t, interval_us, start + chunk * CHUNK_INTERVALS * interval_us)
+    return pd.DataFrame({"mint": pdf["mint"].iloc[0], "_chunk": chunk, "_start": start,
+                         "_lo": lo, "_hi": hi, "_exit": ex})
+
+
+def _chunk_entries(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one mint's chunks in order, carrying the threshold across them."""
+    pdf = pdf.sort_values(["_chunk", "_hi"], kind="stable")
+    theta = int(pdf["_start"].iloc[0])
+    chunks, entries = [], []
+    for chunk, rows in pdf.groupby("_chunk", sort=True):
+        hi = rows["_hi"].to_numpy(dtype=np.int64)
+        k = int(np.searchsorted(hi, theta, side="left"))
+        if k < len(hi):
+            chunks.append(chunk)
+            entries.append(theta)
+            theta = int(rows["_exit"].iloc[k])
+    return pd.DataFrame({"mint": pdf["mint"].iloc[0], "_chunk": pd.Series(chunks, dtype="int64"),
+                         "_entry": pd.Series(entries, dtype="int64")})
+
+
+def _chunk_samples(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("_t", kind="stable")
+    t = pdf["_t"].to_numpy(dtype=np.int64)
+    first = int(np.searchsorted(t, int(pdf["_entry"].iloc[0]), side="left"))
+    idx = first + keep_by_interval(t[first:], int(pdf["_iv"].iloc[0]))
     return pdf.iloc[idx][list(SAMPLE_SCHEMA.fieldNames())]
 
 
@@ -301,8 +382,14 @@ def tiered_sampling(tokens: DataFrame, polls: DataFrame, until: str | None = Non
 
     Polls count from admission (``created_at + delay``) until expiry
     (``created_at + lifetime``) or, when given, the ``until`` column of
-    ``tokens`` (e.g. eviction time).  The greedy selection runs per mint on
-    that mint's polls inside the bounded lifetime, in one Arrow batch.
+    ``tokens`` (e.g. eviction time).
+
+    The greedy chain is exact but never holds one mint's polls in one task:
+    polls are cut per mint into chunks of ``CHUNK_INTERVALS`` intervals;
+    each chunk summarises how an entry threshold maps to an exit threshold
+    (a short step table); one small pass per mint chains those tables in
+    time order; a last pass per chunk emits the kept polls from the chunk's
+    entry.  Both chunk passes group on the same (mint, chunk) keys.
     """
     t = tokens.select(F.col("id").alias("token_id"), "mint", "created_at", "monitoring_tier",
                       *([F.col(until).alias("_until")] if until else []))
@@ -312,10 +399,19 @@ def tiered_sampling(tokens: DataFrame, polls: DataFrame, until: str | None = Non
     cond = (ts >= start) & (ts < end)
     if until:
         cond = cond & (F.col("_until").isNull() | (ts < F.col("_until")))
-    scoped = polls.join(t, "mint").where(cond).select(
+    iv = interval_seconds(F.col("monitoring_tier")).cast("long") * F.lit(1_000_000)
+    scoped = (polls.join(t, "mint").where(cond).select(
         "token_id", "mint", F.col("observed_at").alias("timestamp"), "price_usd", "price_sol",
-        F.col("monitoring_tier").cast("int").alias("monitoring_tier"))
-    return scoped.groupBy("mint").applyInPandas(_sample_group, SAMPLE_SCHEMA)
+        F.col("monitoring_tier").cast("int").alias("monitoring_tier"),
+        F.unix_micros("observed_at").alias("_t"), F.unix_micros(start).alias("_start"),
+        iv.alias("_iv"))
+        .withColumn("_chunk", F.floor((F.col("_t") - F.col("_start"))
+                                      / (F.col("_iv") * CHUNK_INTERVALS)).cast("long")))
+    exits = (scoped.select("mint", "_chunk", "_t", "_start", "_iv")
+             .groupBy("mint", "_chunk").applyInPandas(_chunk_exits, _EXIT_SCHEMA))
+    entries = exits.groupBy("mint").applyInPandas(_chunk_entries, _ENTRY_SCHEMA)
+    return (scoped.join(entries, ["mint", "_chunk"])
+            .groupBy("mint", "_chunk").applyInPandas(_chunk_samples, SAMPLE_SCHEMA))
 
 
 PRICE_HISTORY_SCHEMA = T.StructType([

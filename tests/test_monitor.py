@@ -119,3 +119,49 @@ def test_sequence_ids_are_consecutive(spark):
     got = [r.mint for r in out.orderBy("id").collect()]
     assert got == [m for m, _ in rows]
     assert sorted(r.id for r in out.collect()) == list(range(5, 65))
+
+
+def _greedy_by_mint(pdf: pd.DataFrame, start: dict, interval_s: dict) -> set:
+    """Kept (mint, timestamp) pairs from a plain loop over each mint's polls."""
+    kept = set()
+    for mint, g in pdf.groupby("mint"):
+        last = None
+        for ts in sorted(g["observed_at"]):
+            if ts < start[mint]:
+                continue
+            if last is None or (ts - last).total_seconds() >= interval_s[mint]:
+                kept.add((mint, ts))
+                last = ts
+    return kept
+
+
+def test_tiered_sampling_across_chunks_matches_plain_loop(spark):
+    # A dense mint with irregular gaps spanning many chunks, a sparse one,
+    # polls exactly one interval apart, and long silences between bursts.
+    rng = np.random.default_rng(7)
+    tokens = [(1, "hot", T0, 1), (2, "sparse", T0, 2), (3, "grid", T0, 3), (4, "bursty", T0, 1)]
+    start = T0 + dt.timedelta(hours=1)
+    rows = []
+    gaps = rng.integers(1, 400, size=3000)
+    offsets = np.cumsum(gaps)
+    rows += [("hot", start + dt.timedelta(seconds=int(s))) for s in offsets]
+    rows += [("sparse", start + dt.timedelta(seconds=int(s)))
+             for s in np.sort(rng.choice(7 * 86400, size=60, replace=False))]
+    rows += [("grid", start + dt.timedelta(seconds=1800 * i)) for i in range(300)]
+    for b in range(12):
+        base = b * 40_000
+        rows += [("bursty", start + dt.timedelta(seconds=base + int(s)))
+                 for s in np.sort(rng.choice(3000, size=50, replace=False))]
+    pdf = pd.DataFrame(rows, columns=["mint", "observed_at"]).drop_duplicates()
+    pdf = pdf[pdf["observed_at"] < T0 + dt.timedelta(days=8)]
+    polls = spark.createDataFrame(
+        [(m, ts.to_pydatetime(), 1.0, 0.02) for m, ts in pdf.itertuples(index=False)],
+        "mint string, observed_at timestamp, price_usd double, price_sol double")
+    tok = spark.createDataFrame(tokens, "id long, mint string, created_at timestamp, "
+                                        "monitoring_tier int")
+    got = {(r.mint, pd.Timestamp(r.timestamp, tz="UTC"))
+           for r in monitor.tiered_sampling(tok, polls).collect()}
+    interval = {m: monitor.TIER_INTERVAL_S[t] for _, m, _, t in tokens}
+    want = _greedy_by_mint(pdf, {m: pd.Timestamp(start) for m in interval}, interval)
+    assert got == want
+    assert len(want) > 500
