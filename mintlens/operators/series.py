@@ -76,28 +76,39 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
 
     # 2. One shuffle by (series, chunk); de-duplication and ordering both
     #    run on that partitioning, with bounded work per task.
-    rows = pts.join(extent, key).withColumn(
-        "_chunk", F.floor((F.col("_ts") - F.col("_t0")) / F.col("_width")))
+    #    The chunk is never NULL, so both uses of ``rows`` below plan the
+    #    same exchange and Spark shuffles the history once.
+    chunk = F.coalesce(F.floor((F.col("_ts") - F.col("_t0")) / F.col("_width")), F.lit(0))
+    rows = pts.join(extent, key).withColumn("_chunk", chunk.cast("long"))
     rows = rows.repartition(*key, "_chunk")
     if dedupe:
         rows = rows.distinct()
-    w = Window.partitionBy(*key, "_chunk").orderBy(*series_order(pts))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     price_nan = nan_if_null(F.col("price"))
     bad = (F.col("price").isNull() | F.isnan(F.col("price"))).cast("int")
-    rows = (rows
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("_prev_in", F.lag("price").over(w))
-            .withColumn("_peak_in", F.max(price_nan).over(upto))
-            .withColumn("_bad_in", F.max(bad).over(upto)))
 
-    # 3. Stitch chunks: offsets, previous chunk's last price, prior peak.
+    # 3. Per-chunk summary straight from the de-duplicated rows (no sort):
+    #    row count, price of the chunk's last row in series order, peak and
+    #    whether a bad price occurred.  The order struct compares field by
+    #    field with NULL first, as the window order does.
+    last_key = F.struct(*[c for c in ("timestamp", "price", "market_cap", "volume", "fetched_at")
+                          if c in pts.columns])
     chunks = rows.groupBy(*key, "_chunk").agg(
         F.count(F.lit(1)).alias("_cnt"),
-        F.max_by("price", "_rn").alias("_last"),
+        F.max_by("price", last_key).alias("_last"),
         F.max(price_nan).alias("_cpeak"),
         F.max(bad).alias("_cbad"),
     )
+
+    # 4. Order rows inside each chunk.
+    w = Window.partitionBy(*key, "_chunk").orderBy(*series_order(pts))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (rows
+            .withColumn("_rn", F.row_number().over(w))
+            .withColumn("_prev_in", F.lag("price").over(w))
+            .withColumn("_peak_in", F.max(price_nan).over(upto))
+            .withColumn("_bad_in", F.max(bad).over(upto)))
+
+    # 5. Stitch chunks: offsets, previous chunk's last price, prior peak.
     wc = Window.partitionBy(*key).orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
