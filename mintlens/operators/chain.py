@@ -8,6 +8,12 @@ Per-transaction logic (first usable create, first SOL-paired pool) is written
 with array higher-order functions on the transaction row, so it needs no
 explode/re-group shuffle and runs unchanged on a stream.  Only instructions
 of the launch and pool programs reach the base58 UDF.
+
+A signature names one immutable transaction: a repeated fetch differs only in
+its detection time.  Jobs therefore compute their per-transaction result on
+every landed copy, map-side, and keep the earliest copy of each *result* row
+(:func:`earliest_copy`), so only the few narrow result rows are shuffled
+rather than every full transaction.
 """
 
 from __future__ import annotations
@@ -21,11 +27,24 @@ TX_COLUMNS = ("signature", "slot", "err", "raw_base64", "account_keys",
               "instructions", "observed_at")
 
 
+def earliest_copy(rows: DataFrame, key: tuple[str, ...] = ("signature",),
+                  time_col: str = "observed_at") -> DataFrame:
+    """One row per ``key``: the row with the earliest ``time_col``.
+
+    Copies with the same key and time are identical, so ties need no rule.
+    The aggregate combines map-side, so a key repeated many times costs one
+    partial row per task before the shuffle.
+    """
+    key = list(key)
+    cols = [c for c in rows.columns if c not in key]
+    first = F.min_by(F.struct(*cols), F.col(time_col))
+    return rows.groupBy(*key).agg(first.alias("_r")).select(*key, "_r.*")
+
+
 def dedupe_signatures(txs: DataFrame) -> DataFrame:
     """One row per signature: its copy with the earliest ``observed_at``."""
-    cols = [c for c in TX_COLUMNS if c in txs.columns and c != "signature"]
-    first = F.min_by(F.struct(*cols), "observed_at")
-    return txs.groupBy("signature").agg(first.alias("_t")).select("signature", "_t.*")
+    cols = [c for c in TX_COLUMNS if c in txs.columns]
+    return earliest_copy(txs.select(*cols))
 
 
 def _program_of(index: Column) -> Column:
@@ -54,8 +73,9 @@ def explode_instructions(txs: DataFrame) -> DataFrame:
 
 def program_instructions(txs: DataFrame, program: str = S.LAUNCH_PROGRAM) -> DataFrame:
     """Instructions of one program (exact match), failed transactions included."""
-    ins = explode_instructions(dedupe_signatures(txs))
-    return ins.where(F.col("program") == program).select(
+    ins = explode_instructions(txs).where(F.col("program") == program).select(
+        "signature", "position", "slot", "observed_at", "accounts", "data")
+    return earliest_copy(ins, ("signature", "position")).select(
         "signature", "position", "slot", "observed_at", "accounts", "data")
 
 
@@ -89,12 +109,16 @@ def instruction_kinds(txs: DataFrame) -> DataFrame:
 
 def launch_metadata(txs: DataFrame) -> DataFrame:
     """Name, symbol and URI of every create instruction."""
-    dec = decode_instructions(txs)
+    ins = explode_instructions(txs).where(F.col("program") == S.LAUNCH_PROGRAM)
+    dec = ins.select("signature", "position", "program", "observed_at",
+                     S.base58_bytes(F.col("data")).alias("bytes"))
     creates = dec.where(instruction_kind(F.col("program"), discriminator(F.col("bytes")))
                         == "create")
-    return creates.select("signature", "position",
+    meta = creates.select("signature", "position", "observed_at",
                           S.create_metadata(F.col("bytes")).alias("m")).select(
-        "signature", "position", "m.name", "m.symbol", "m.uri")
+        "signature", "position", "observed_at", "m.name", "m.symbol", "m.uri")
+    return earliest_copy(meta, ("signature", "position")).select(
+        "signature", "position", "name", "symbol", "uri")
 
 
 def with_decoded_programs(txs: DataFrame,
@@ -161,7 +185,8 @@ def launches_from(txs: DataFrame) -> DataFrame:
 
 def token_launches(txs: DataFrame) -> DataFrame:
     """First usable token creation of each distinct signature."""
-    return launches_from(dedupe_signatures(txs))
+    return earliest_copy(launches_from(txs), time_col="timestamp").select(
+        "mint", "signature", "slot", "timestamp", "name", "symbol", "uri")
 
 
 def pool_launches_from(txs: DataFrame) -> DataFrame:
@@ -174,23 +199,26 @@ def pool_launches_from(txs: DataFrame) -> DataFrame:
 
 def pool_launches(txs: DataFrame) -> DataFrame:
     """New token of the first SOL-paired pool of each distinct signature."""
-    return pool_launches_from(dedupe_signatures(txs))
+    return earliest_copy(pool_launches_from(txs), ("pool_tx",)).select(
+        "new_token", "pool_tx", "observed_at")
 
 
 def transaction_summary(txs: DataFrame) -> DataFrame:
     """Slot, success, instruction count, program presence, encoded size."""
-    t = dedupe_signatures(txs)
     progs = F.transform("instructions", lambda x: _program_of(x["program_id_index"]))
     raw = F.col("raw_base64")
     valid = raw.rlike(r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$")
     size = F.when(valid, F.octet_length(F.try_to_binary(raw, F.lit("base64"))))
-    return t.select(
-        "signature", "slot", F.col("err").isNull().alias("success"),
+    cols = ["signature", "slot", "success", "instruction_count", "has_launch_program",
+            "has_pool_program", "size_bytes"]
+    summary = txs.select(
+        "signature", "slot", "observed_at", F.col("err").isNull().alias("success"),
         F.size("instructions").cast("int").alias("instruction_count"),
         F.exists(progs, lambda p: p == S.LAUNCH_PROGRAM).alias("has_launch_program"),
         F.exists(progs, lambda p: p == S.POOL_PROGRAM).alias("has_pool_program"),
         size.cast("long").alias("size_bytes"),
     )
+    return earliest_copy(summary).select(*cols)
 
 
 def recent_transactions(txs: DataFrame, address: str = S.POOL_PROGRAM, n: int = 10) -> DataFrame:
@@ -205,9 +233,9 @@ def recent_transactions(txs: DataFrame, address: str = S.POOL_PROGRAM, n: int =
 def pool_scan_stats(txs: DataFrame) -> DataFrame:
     """Pool-program transactions, pool launches among them, and the rate."""
     t = with_decoded_programs(
-        dedupe_signatures(txs).where(F.array_contains("account_keys", S.POOL_PROGRAM)),
-        (S.POOL_PROGRAM,))
-    t = t.select(first_sol_pool_token(F.col("ins")).alias("new_token"))
+        txs.where(F.array_contains("account_keys", S.POOL_PROGRAM)), (S.POOL_PROGRAM,))
+    t = earliest_copy(t.select("signature", "observed_at",
+                               first_sol_pool_token(F.col("ins")).alias("new_token")))
     agg = t.agg(F.count(F.lit(1)).alias("transactions"),
                 F.count("new_token").alias("launches"))
     return agg.select(
@@ -244,11 +272,12 @@ def earliest_launch_per_mint(launch_rows: DataFrame) -> DataFrame:
 
 def instruction_kind_daily(txs: DataFrame) -> DataFrame:
     """Per UTC day, kind and success: instruction and transaction counts."""
-    dec = with_decoded_programs(dedupe_signatures(txs))
-    rows = dec.select("signature", "observed_at", "err",
-                      F.explode("ins").alias("i")).where(F.col("i.kind") != "other")
-    return (rows.groupBy(F.to_date("observed_at").alias("day"),
-                         F.col("i.kind").alias("kind"),
+    dec = with_decoded_programs(txs)
+    kinds = F.filter(F.transform("ins", lambda x: x["kind"]), lambda k: k != "other")
+    per_tx = earliest_copy(dec.select("signature", "observed_at", "err",
+                                      kinds.alias("kinds")).where(F.size("kinds") > 0))
+    rows = per_tx.select("signature", "observed_at", "err", F.explode("kinds").alias("kind"))
+    return (rows.groupBy(F.to_date("observed_at").alias("day"), "kind",
                          F.col("err").isNull().alias("success"))
             .agg(F.count(F.lit(1)).alias("instructions"),
                  F.countDistinct("signature").alias("transactions")))

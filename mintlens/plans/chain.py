@@ -56,8 +56,8 @@ def pool_scan_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def launch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    txs = chain.dedupe_signatures(_txs(spark, folder))
-    return chain.launch_summary(chain.launches_from(txs), chain.pool_launches_from(txs))
+    txs = _txs(spark, folder)
+    return chain.launch_summary(chain.token_launches(txs), chain.pool_launches(txs))
 
 
 def instruction_kind_daily(spark: SparkSession, folder: str) -> DataFrame:
