@@ -455,35 +455,6 @@ def price_history_rows(samples: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["token_id", "timestamp"])
 
 
-def replay_watchlist(admissions: pd.DataFrame, capacity: int,
-                     lifetime: pd.Timedelta) -> pd.DataFrame:
-    """Replay admissions in order into a soft-capacity watchlist.
-
-    Before each admission, tokens with ``created_at + lifetime <= time``
-    leave; then, at capacity, the oldest tier-3 token is evicted (if any);
-    then the newcomer joins.
-    """
-    adm = admissions.sort_values(["decided_at", "mint"], kind="stable").reset_index(drop=True)
-    evicted_at = [pd.NaT] * len(adm)
-    evicted_by: list[str | None] = [None] * len(adm)
-    live: list[int] = []
-    for i, row in adm.iterrows():
-        now = row["decided_at"]
-        live = [j for j in live if not (adm.at[j, "created_at"] + lifetime <= now)]
-        if len(live) >= capacity:
-            tier3 = [j for j in live if adm.at[j, "tier"] == 3]
-            if tier3:
-                victim = min(tier3, key=lambda j: (adm.at[j, "created_at"], adm.at[j, "mint"]))
-                live.remove(victim)
-                evicted_at[victim] = now
-                evicted_by[victim] = row["mint"]
-        live.append(i)
-    out = adm[["mint", "tier", "decided_at"]].copy()
-    out["evicted_at"] = pd.Series(evicted_at, dtype=adm["decided_at"].dtype)
-    out["evicted_by"] = evicted_by
-    return out
-
-
 WATCHLIST_SCHEMA = T.StructType([
     T.StructField("mint", T.StringType()),
     T.StructField("tier", T.IntegerType()),
@@ -492,23 +463,177 @@ WATCHLIST_SCHEMA = T.StructType([
     T.StructField("evicted_by", T.StringType()),
 ])
 
+# Admissions are cut into chunks of this length (by decision time) for the
+# watchlist replay; each chunk is one task.
+WATCHLIST_CHUNK_S = 3600
 
-def bounded_watchlist(decisions: DataFrame, capacity: int = 30,
-                      lifetime_days: int = LIFETIME_DAYS,
-                      watchlist: Column | None = None) -> DataFrame:
-    """Evictions of each watchlist under a soft capacity.
 
-    The replay is sequential within one watchlist, so each watchlist is one
-    group holding only its admitted tokens (four narrow columns); different
-    watchlists replay in parallel.
+def evict_step(h: np.ndarray | int, a3: int, live_other: int, expired3: int,
+               capacity: int):
+    """One admission of the watchlist replay on the tier-3 removal count.
+
+    ``h`` counts tier-3 tokens already gone (evicted or expired); they are
+    always the oldest ones, so the live tier-3 tokens are ranks ``h+1..a3``.
+    Returns the new count and whether this admission evicted rank ``h+1``.
     """
-    lifetime = pd.Timedelta(days=lifetime_days)
+    h = np.maximum(h, expired3)
+    evict = (live_other + a3 - h >= capacity) & (a3 - h > 0)
+    return h + evict, evict
 
+
+_COUNTS_SCHEMA = T.StructType([
+    T.StructField("_w", T.StringType()),
+    T.StructField("_chunk", T.LongType()),
+    T.StructField("_e0", T.LongType()),
+    T.StructField("_x", T.LongType()),
+    T.StructField("_out", T.LongType()),
+])
+
+_CHUNK_ENTRY_SCHEMA = T.StructType([
+    T.StructField("_w", T.StringType()),
+    T.StructField("_chunk", T.LongType()),
+    T.StructField("_x", T.LongType()),
+])
+
+_EVICTION_SCHEMA = T.StructType([
+    T.StructField("_w", T.StringType()),
+    T.StructField("_rank", T.LongType()),
+    T.StructField("evicted_at", T.TimestampType()),
+    T.StructField("evicted_by", T.StringType()),
+])
+
+
+def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.sort_values(["_d", "mint"], kind="stable")
+
+
+def _chunk_count_map(capacity: int):
+    """Per chunk: the exit removal count for every feasible entry count.
+
+    At most ``capacity`` tier-3 tokens are ever live, so the entry count
+    lies in ``[a3 - capacity, a3]`` at the chunk's first admission: at most
+    ``capacity + 1`` candidates, replayed together as one vector.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = replay_watchlist(pdf, capacity, lifetime)
-        return out[WATCHLIST_SCHEMA.fieldNames()]
+        pdf = _ordered(pdf)
+        a3 = pdf["_a3"].to_numpy(dtype=np.int64)
+        other = pdf["_other"].to_numpy(dtype=np.int64)
+        e3 = pdf["_e3"].to_numpy(dtype=np.int64)
+        lo = max(int(e3[0]), int(a3[0]) - capacity, 0)
+        x = np.arange(lo, int(a3[0]) + 1, dtype=np.int64)
+        h = x.copy()
+        for i in range(len(a3)):
+            h, _ = evict_step(h, a3[i], other[i], e3[i], capacity)
+        return pd.DataFrame({"_w": pdf["_w"].iloc[0], "_chunk": pdf["_chunk"].iloc[0],
+                             "_e0": int(e3[0]), "_x": x, "_out": h})
+    return run
+
+
+def _chain_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per watchlist: walk the chunk maps in time order from an empty list."""
+    h = 0
+    chunks, entries = [], []
+    for chunk, rows in pdf.sort_values(["_chunk", "_x"]).groupby("_chunk", sort=True):
+        x = max(h, int(rows["_e0"].iloc[0]))
+        hit = rows[rows["_x"] == x]
+        if hit.empty:
+            raise ValueError(f"watchlist chunk {chunk}: entry count {x} outside its map")
+        chunks.append(chunk)
+        entries.append(x)
+        h = int(hit["_out"].iloc[0])
+    return pd.DataFrame({"_w": pdf["_w"].iloc[0], "_chunk": pd.Series(chunks, dtype="int64"),
+                         "_x": pd.Series(entries, dtype="int64")})
+
+
+def _chunk_evictions(capacity: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _ordered(pdf)
+        h = int(pdf["_x"].iloc[0])
+        a3 = pdf["_a3"].to_numpy(dtype=np.int64)
+        other = pdf["_other"].to_numpy(dtype=np.int64)
+        e3 = pdf["_e3"].to_numpy(dtype=np.int64)
+        when, mints = pdf["decided_at"].to_numpy(), pdf["mint"].to_numpy()
+        ranks, at, by = [], [], []
+        for i in range(len(a3)):
+            h2, evict = evict_step(h, a3[i], other[i], e3[i], capacity)
+            if evict:
+                ranks.append(int(h2))
+                at.append(when[i])
+                by.append(mints[i])
+            h = int(h2)
+        return pd.DataFrame({"_w": pdf["_w"].iloc[0], "_rank": pd.Series(ranks, dtype="int64"),
+                             "evicted_at": pd.Series(at, dtype="datetime64[us]"),
+                             "evicted_by": pd.Series(by, dtype="object")})
+    return run
+
+
+def bounded_watchlist(decisions: DataFrame, capacity: int = 30,
+                      lifetime_days: int = LIFETIME_DAYS,
+                      watchlist: Column | None = None,
+                      chunk_s: int = WATCHLIST_CHUNK_S) -> DataFrame:
+    """Evictions of each watchlist under a soft capacity.
 
+    Admissions are replayed at ``decided_at`` (ties by mint): tokens with
+    ``created_at + lifetime <= decided_at`` leave; at capacity the oldest
+    tier-3 token (by ``created_at``, then mint) is evicted; the newcomer
+    joins.  ``decided_at - created_at`` must be the same for every row (as
+    :func:`delayed_admission` produces), so creation and admission order agree.
+
+    Evictions and expiry both remove the oldest tier-3 tokens, so the state
+    is one number: how many tier-3 tokens are gone.  The running counts each
+    admission needs (tier-3 admissions before it, live other-tier tokens,
+    expired tier-3 tokens) are prefix sums over time buckets; the replay
+    then runs per time chunk over at most ``capacity + 1`` entry states, a
+    small pass per watchlist chains the chunks, and a last pass per chunk
+    names the evicted rank, joined back to its mint.
+    """
+    lifetime_us = lifetime_days * 86_400 * 1_000_000
+    chunk_us = chunk_s * 1_000_000
+    wl = watchlist if watchlist is not None else F.lit("default")
     adm = decisions.where("admitted").select(
-        (watchlist if watchlist is not None else F.lit("default")).alias("_w"),
-        "mint", F.col("tier").cast("int").alias("tier"), "created_at", "decided_at")
-    return adm.groupBy("_w").applyInPandas(run, WATCHLIST_SCHEMA)
+        wl.cast("string").alias("_w"), "mint", F.col("tier").cast("int").alias("tier"),
+        "decided_at", F.unix_micros("created_at").alias("_c"),
+        F.unix_micros("decided_at").alias("_d"))
+    is3 = (F.col("tier") == 3).cast("long")
+    # Admissions at their creation time, and for each one a probe at the
+    # latest creation time already expired at its decision; at equal times
+    # admissions sort first (the expiry test is inclusive).
+    events = adm.select("_w", "mint", F.col("_c").alias("_t"), F.lit(0).alias("_k"),
+                        is3.alias("_is3"), (1 - is3).alias("_iso"))
+    probes = adm.select("_w", "mint", (F.col("_d") - lifetime_us).alias("_t"),
+                        F.lit(1).alias("_k"), F.lit(0).cast("long").alias("_is3"),
+                        F.lit(0).cast("long").alias("_iso"))
+    seq = events.unionByName(probes).withColumn("_b", F.floor(F.col("_t") / chunk_us))
+    per_bucket = seq.groupBy("_w", "_b").agg(F.sum("_is3").alias("_n3"),
+                                             F.sum("_iso").alias("_no"))
+    wb = Window.partitionBy("_w").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "_w", "_b", F.coalesce(F.sum("_n3").over(wb), F.lit(0)).alias("_o3"),
+        F.coalesce(F.sum("_no").over(wb), F.lit(0)).alias("_oo"))
+    wi = (Window.partitionBy("_w", "_b").orderBy("_t", "_k", "mint")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = seq.join(offsets, ["_w", "_b"]).select(
+        "_w", "mint", "_k", "_is3", "_iso",
+        (F.col("_o3") + F.sum("_is3").over(wi)).alias("_c3"),
+        (F.col("_oo") + F.sum("_iso").over(wi)).alias("_co"))
+    before = cum.where(F.col("_k") == 0).select(
+        "_w", "mint", (F.col("_c3") - F.col("_is3")).alias("_a3"),
+        (F.col("_co") - F.col("_iso")).alias("_ob"))
+    expired = cum.where(F.col("_k") == 1).select(
+        "_w", "mint", F.col("_c3").alias("_e3"), F.col("_co").alias("_oe"))
+    counted = (adm.join(before, ["_w", "mint"]).join(expired, ["_w", "mint"])
+               .select("_w", "mint", "tier", "decided_at", "_d", "_a3", "_e3",
+                       (F.col("_ob") - F.col("_oe")).alias("_other"),
+                       F.floor(F.col("_d") / chunk_us).cast("long").alias("_chunk")))
+    maps = (counted.select("_w", "_chunk", "mint", "_d", "_a3", "_other", "_e3")
+            .groupBy("_w", "_chunk").applyInPandas(_chunk_count_map(capacity), _COUNTS_SCHEMA))
+    entries = maps.groupBy("_w").applyInPandas(_chain_chunks, _CHUNK_ENTRY_SCHEMA)
+    evictions = (counted.select("_w", "_chunk", "mint", "decided_at", "_d", "_a3", "_other",
+                                "_e3")
+                 .join(entries, ["_w", "_chunk"])
+                 .groupBy("_w", "_chunk").applyInPandas(_chunk_evictions(capacity),
+                                                        _EVICTION_SCHEMA))
+    ranked = counted.select("_w", "mint", "tier", "decided_at",
+                            F.when(F.col("tier") == 3, F.col("_a3") + 1).alias("_rank"))
+    return ranked.join(evictions, ["_w", "_rank"], "left").select(
+        "mint", "tier", "decided_at", "evicted_at", "evicted_by")

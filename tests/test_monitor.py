@@ -57,6 +57,30 @@ def test_tiered_sampling_window_and_interval(spark):
     assert got == [("a", 0), ("a", 310), ("a", 610), ("b", 0)]
 
 
+def replay_watchlist(admissions: pd.DataFrame, capacity: int,
+                     lifetime: pd.Timedelta) -> pd.DataFrame:
+    """The watchlist rules as a plain loop over admissions in order."""
+    adm = admissions.sort_values(["decided_at", "mint"], kind="stable").reset_index(drop=True)
+    evicted_at = [pd.NaT] * len(adm)
+    evicted_by: list = [None] * len(adm)
+    live: list[int] = []
+    for i, row in adm.iterrows():
+        now = row["decided_at"]
+        live = [j for j in live if not (adm.at[j, "created_at"] + lifetime <= now)]
+        if len(live) >= capacity:
+            tier3 = [j for j in live if adm.at[j, "tier"] == 3]
+            if tier3:
+                victim = min(tier3, key=lambda j: (adm.at[j, "created_at"], adm.at[j, "mint"]))
+                live.remove(victim)
+                evicted_at[victim] = now
+                evicted_by[victim] = row["mint"]
+        live.append(i)
+    out = adm[["mint", "tier", "decided_at"]].copy()
+    out["evicted_at"] = evicted_at
+    out["evicted_by"] = evicted_by
+    return out
+
+
 def test_watchlist_eviction_order():
     names = ["a", "b", "c", "d", "e"]
     tiers = [3, 1, 1, 3, 2]
@@ -66,7 +90,7 @@ def test_watchlist_eviction_order():
         "created_at": [base + pd.Timedelta(minutes=i) for i in range(5)],
         "decided_at": [base + pd.Timedelta(hours=1, minutes=i) for i in range(5)],
     })
-    out = monitor.replay_watchlist(adm, 2, pd.Timedelta(days=8)).set_index("mint")
+    out = replay_watchlist(adm, 2, pd.Timedelta(days=8)).set_index("mint")
     assert out.loc["a", "evicted_by"] == "c"
     assert out.loc["d", "evicted_by"] == "e"
     assert out.loc[["b", "c", "e"], "evicted_by"].isna().all()
@@ -165,3 +189,31 @@ def test_tiered_sampling_across_chunks_matches_plain_loop(spark):
     want = _greedy_by_mint(pdf, {m: pd.Timestamp(start) for m in interval}, interval)
     assert got == want
     assert len(want) > 500
+
+
+@pytest.mark.parametrize("capacity,seed", [(2, 1), (5, 2), (30, 3)])
+def test_bounded_watchlist_matches_plain_replay(spark, capacity, seed):
+    # Bursts of admissions over three weeks, so the list fills, overflows with
+    # tiers 1-2, drains by expiry and is replayed across many hour chunks.
+    rng = np.random.default_rng(seed)
+    n = 400
+    base = pd.Timestamp("2026-11-01")
+    gaps = rng.choice([1, 30, 600, 4000, 40000], size=n, p=[0.3, 0.3, 0.2, 0.15, 0.05])
+    created = base + pd.to_timedelta(np.cumsum(gaps), unit="s")
+    tiers = rng.choice([1, 2, 3], size=n, p=[0.15, 0.25, 0.6])
+    adm = pd.DataFrame({"mint": [f"t{i:04d}" for i in range(n)], "tier": tiers,
+                        "created_at": created, "decided_at": created + pd.Timedelta(hours=1)})
+    want = replay_watchlist(adm, capacity, pd.Timedelta(days=8)).set_index("mint")
+    decisions = spark.createDataFrame(
+        [(m, int(t), c.to_pydatetime(), d.to_pydatetime(), True)
+         for m, t, c, d in adm.itertuples(index=False)],
+        "mint string, tier int, created_at timestamp, decided_at timestamp, admitted boolean")
+    got = {r.mint: r for r in monitor.bounded_watchlist(decisions, capacity).collect()}
+    assert set(got) == set(want.index)
+    for mint, r in got.items():
+        w = want.loc[mint]
+        assert r.evicted_by == w["evicted_by"], mint
+        same_time = (r.evicted_at is None and pd.isna(w["evicted_at"])) or \
+            pd.Timestamp(r.evicted_at) == w["evicted_at"]
+        assert same_time, mint
+    assert want["evicted_by"].notna().sum() > 20
