@@ -13,6 +13,7 @@ and only then join one row per mint.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -285,9 +286,10 @@ def keep_by_interval(times_us: np.ndarray, interval_us: int) -> np.ndarray:
     return np.asarray(kept, dtype=np.int64)
 
 
-# Polls are cut into chunks of this many tier intervals per mint.  Each chunk
-# is one task, so a mint with a large share of the polls is spread over
-# ``lifetime / (CHUNK_INTERVALS * interval)`` tasks.
+# A mint's polls are cut into time chunks of about this many polls, each
+# chunk at least this many tier intervals wide; a mint with fewer polls is
+# one chunk and needs no chaining.
+CHUNK_POLLS = 100_000
 CHUNK_INTERVALS = 32
 
 _I64_MIN = np.iinfo(np.int64).min
@@ -329,6 +331,7 @@ _EXIT_SCHEMA = T.StructType([
     T.StructField("mint", T.StringType()),
     T.StructField("_chunk", T.LongType()),
     T.StructField("_start", T.LongType()),
+    T.StructField("_width", T.LongType()),
     T.StructField("_lo", T.LongType()),
     T.StructField("_hi", T.LongType()),
     T.StructField("_exit", T.LongType()),
@@ -345,10 +348,11 @@ def _chunk_exits(pdf: pd.DataFrame) -> pd.DataFrame:
     t = np.sort(pdf["_t"].to_numpy(dtype=np.int64))
     interval_us = int(pdf["_iv"].iloc[0])
     start = int(pdf["_start"].iloc[0])
+    width = int(pdf["_width"].iloc[0])
     chunk = int(pdf["_chunk"].iloc[0])
-    lo, hi, ex = chunk_exit_map(t, interval_us, start + chunk * CHUNK_INTERVALS * interval_us)
+    lo, hi, ex = chunk_exit_map(t, interval_us, start + chunk * width)
     return pd.DataFrame({"mint": pdf["mint"].iloc[0], "_chunk": chunk, "_start": start,
-                         "_lo": lo, "_hi": hi, "_exit": ex})
+                         "_width": width, "_lo": lo, "_hi": hi, "_exit": ex})
 
 
 def _chunk_entries(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -367,29 +371,57 @@ def _chunk_entries(pdf: pd.DataFrame) -> pd.DataFrame:
                          "_entry": pd.Series(entries, dtype="int64")})
 
 
-def _chunk_samples(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_t", kind="stable")
-    t = pdf["_t"].to_numpy(dtype=np.int64)
-    first = int(np.searchsorted(t, int(pdf["_entry"].iloc[0]), side="left"))
-    idx = first + keep_by_interval(t[first:], int(pdf["_iv"].iloc[0]))
-    return pdf.iloc[idx][list(SAMPLE_SCHEMA.fieldNames())]
+def _scan_sorted_polls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Greedy interval scan over polls sorted by (mint, chunk, time).
+
+    Rows of one (mint, chunk) are contiguous and may span batches, so the
+    next allowed time carries over from one batch to the next.
+    """
+    cols = list(SAMPLE_SCHEMA.fieldNames())
+    key, threshold = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        mint = pdf["mint"].to_numpy()
+        chunk = pdf["_chunk"].to_numpy(dtype=np.int64)
+        t = pdf["_t"].to_numpy(dtype=np.int64)
+        iv = pdf["_iv"].to_numpy(dtype=np.int64)
+        entry = pdf["_entry"].to_numpy(dtype=np.int64)
+        starts = np.flatnonzero(np.r_[True, (mint[1:] != mint[:-1]) | (chunk[1:] != chunk[:-1])])
+        ends = np.r_[starts[1:], len(pdf)]
+        kept: list[int] = []
+        for s, e in zip(starts, ends):
+            k = (mint[s], int(chunk[s]))
+            if k != key:
+                key, threshold = k, int(entry[s])
+            step = int(iv[s])
+            run = t[s:e]
+            j = int(np.searchsorted(run, threshold, side="left"))
+            while j < len(run):
+                kept.append(s + j)
+                threshold = int(run[j]) + step
+                j = int(np.searchsorted(run, threshold, side="left"))
+        if kept:
+            yield pdf.iloc[kept][cols]
 
 
 def tiered_sampling(tokens: DataFrame, polls: DataFrame, until: str | None = None,
                     delay_s: int = DECISION_DELAY_S,
-                    lifetime_days: int = LIFETIME_DAYS) -> DataFrame:
+                    lifetime_days: int = LIFETIME_DAYS,
+                    chunk_polls: int = CHUNK_POLLS) -> DataFrame:
     """Polls kept per token once its tier interval passed since the last kept.
 
     Polls count from admission (``created_at + delay``) until expiry
     (``created_at + lifetime``) or, when given, the ``until`` column of
     ``tokens`` (e.g. eviction time).
 
-    The greedy chain is exact but never holds one mint's polls in one task:
-    polls are cut per mint into chunks of ``CHUNK_INTERVALS`` intervals;
-    each chunk summarises how an entry threshold maps to an exit threshold
-    (a short step table); one small pass per mint chains those tables in
-    time order; a last pass per chunk emits the kept polls from the chunk's
-    entry.  Both chunk passes group on the same (mint, chunk) keys.
+    The greedy chain is exact but never holds a large mint's polls in one
+    task: a mint with more than ``chunk_polls`` polls is cut into time
+    chunks (each at least ``CHUNK_INTERVALS`` intervals wide); each chunk
+    summarises how an entry threshold maps to an exit threshold (a short
+    step table); one small pass per mint chains those tables in time order;
+    a last pass per chunk emits the kept polls from the chunk's entry.  A
+    mint with fewer polls is one chunk entered at admission.
     """
     t = tokens.select(F.col("id").alias("token_id"), "mint", "created_at", "monitoring_tier",
                       *([F.col(until).alias("_until")] if until else []))
@@ -400,18 +432,38 @@ def tiered_sampling(tokens: DataFrame, polls: DataFrame, until: str | None = Non
     if until:
         cond = cond & (F.col("_until").isNull() | (ts < F.col("_until")))
     iv = interval_seconds(F.col("monitoring_tier")).cast("long") * F.lit(1_000_000)
-    scoped = (polls.join(t, "mint").where(cond).select(
+    span_us = (lifetime_days * 86_400 - delay_s) * 1_000_000
+    scoped = polls.join(t, "mint").where(cond).select(
         "token_id", "mint", F.col("observed_at").alias("timestamp"), "price_usd", "price_sol",
         F.col("monitoring_tier").cast("int").alias("monitoring_tier"),
         F.unix_micros("observed_at").alias("_t"), F.unix_micros(start).alias("_start"),
         iv.alias("_iv"))
-        .withColumn("_chunk", F.floor((F.col("_t") - F.col("_start"))
-                                      / (F.col("_iv") * CHUNK_INTERVALS)).cast("long")))
-    exits = (scoped.select("mint", "_chunk", "_t", "_start", "_iv")
-             .groupBy("mint", "_chunk").applyInPandas(_chunk_exits, _EXIT_SCHEMA))
-    entries = exits.groupBy("mint").applyInPandas(_chunk_entries, _ENTRY_SCHEMA)
-    return (scoped.join(entries, ["mint", "_chunk"])
-            .groupBy("mint", "_chunk").applyInPandas(_chunk_samples, SAMPLE_SCHEMA))
+    sizes = scoped.groupBy("mint").agg(F.count(F.lit(1)).alias("_n"))
+    n_chunks = F.ceil(F.col("_n") / F.lit(chunk_polls))
+    sizes = sizes.select(
+        "mint", (n_chunks > 1).alias("_multi"),
+        F.ceil(F.lit(span_us) / n_chunks).cast("long").alias("_even"))
+    width = F.greatest(F.col("_iv") * CHUNK_INTERVALS, F.col("_even"))
+    chunked = (scoped.join(sizes, "mint")
+               .withColumn("_width", F.when(F.col("_multi"), width).otherwise(F.lit(span_us)))
+               .withColumn("_chunk", F.when(F.col("_multi"), F.floor(
+                   (F.col("_t") - F.col("_start")) / F.col("_width"))).otherwise(0)
+                   .cast("long")))
+    if sizes.where("_multi").isEmpty():
+        entered = chunked.withColumn("_entry", F.col("_start"))
+    else:
+        exits = (chunked.where("_multi")
+                 .select("mint", "_chunk", "_t", "_start", "_iv", "_width")
+                 .groupBy("mint", "_chunk").applyInPandas(_chunk_exits, _EXIT_SCHEMA))
+        entries = exits.groupBy("mint").applyInPandas(_chunk_entries, _ENTRY_SCHEMA)
+        # Multi-chunk mints keep only chunks the chain entered; single-chunk
+        # mints start at admission.
+        entered = (chunked.join(entries, ["mint", "_chunk"], "left")
+                   .where(~F.col("_multi") | F.col("_entry").isNotNull())
+                   .withColumn("_entry", F.coalesce("_entry", "_start")))
+    ordered = (entered.select(*SAMPLE_SCHEMA.fieldNames(), "_chunk", "_t", "_iv", "_entry")
+               .repartition("mint", "_chunk").sortWithinPartitions("mint", "_chunk", "_t"))
+    return ordered.mapInPandas(_scan_sorted_polls, SAMPLE_SCHEMA)
 
 
 PRICE_HISTORY_SCHEMA = T.StructType([

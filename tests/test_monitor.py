@@ -159,7 +159,9 @@ def _greedy_by_mint(pdf: pd.DataFrame, start: dict, interval_s: dict) -> set:
     return kept
 
 
-def test_tiered_sampling_across_chunks_matches_plain_loop(spark):
+@pytest.mark.parametrize("chunk_polls,batch_rows", [(50, 10_000), (monitor.CHUNK_POLLS, 10_000),
+                                                    (monitor.CHUNK_POLLS, 64)])
+def test_tiered_sampling_across_chunks_matches_plain_loop(spark, chunk_polls, batch_rows):
     # A dense mint with irregular gaps spanning many chunks, a sparse one,
     # polls exactly one interval apart, and long silences between bursts.
     rng = np.random.default_rng(7)
@@ -183,8 +185,14 @@ def test_tiered_sampling_across_chunks_matches_plain_loop(spark):
         "mint string, observed_at timestamp, price_usd double, price_sol double")
     tok = spark.createDataFrame(tokens, "id long, mint string, created_at timestamp, "
                                         "monitoring_tier int")
-    got = {(r.mint, pd.Timestamp(r.timestamp, tz="UTC"))
-           for r in monitor.tiered_sampling(tok, polls).collect()}
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(batch_rows))  # small batches split one mint's run
+    try:
+        got = {(r.mint, pd.Timestamp(r.timestamp, tz="UTC"))
+               for r in monitor.tiered_sampling(tok, polls, chunk_polls=chunk_polls).collect()}
+    finally:
+        spark.conf.set(key, before)
     interval = {m: monitor.TIER_INTERVAL_S[t] for _, m, _, t in tokens}
     want = _greedy_by_mint(pdf, {m: pd.Timestamp(start) for m in interval}, interval)
     assert got == want
