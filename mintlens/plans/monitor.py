@@ -60,9 +60,13 @@ def delayed_admission(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, folder: str) -> DataFrame:
-    """Admitted tokens with registry id and tier (checkpointed: read often)."""
-    first = _first_launches(spark, folder)
-    decisions = monitor.delayed_admission(first, _metrics(spark, folder))
+    """Admitted tokens with registry id and tier (checkpointed: read often).
+
+    The per-mint launch and decision tables are each read twice below, so
+    they are checkpointed too: the transactions are decoded once.
+    """
+    first = materialize(_first_launches(spark, folder))
+    decisions = materialize(monitor.delayed_admission(first, _metrics(spark, folder)))
     return materialize(monitor.registry_from_decisions(decisions, first))
 
 
@@ -131,7 +135,7 @@ def token_monitoring_job(spark: SparkSession, folder: str, capacity: int = 30,
                          output: str | None = None) -> DataFrame:
     """Admission, bounded watchlist with eviction, expiry and tiered sampling,
     appended to the price-history table; returns that table."""
-    first = _first_launches(spark, folder)
+    first = materialize(_first_launches(spark, folder))
     decisions = materialize(monitor.delayed_admission(first, _metrics(spark, folder)))
     reg = monitor.registry_from_decisions(decisions, first)
     watch = monitor.bounded_watchlist(decisions, capacity).select("mint", "evicted_at")
