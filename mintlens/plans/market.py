@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import clean_non_finite
+from ..functions.numeric import clean_non_finite as replace_non_finite
 from ..operators import features, labels, ml, series
 from ..sinks.tables import write_table
 from ..session import materialize
@@ -67,8 +67,9 @@ def horizon_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.horizon_features(_history(spark, folder))
 
 
-def clean_non_finite_features(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_non_finite(features.early_features_raw(_history(spark, folder)))
+def clean_non_finite(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw early features with NaN and infinities replaced by 0.0."""
+    return replace_non_finite(features.early_features_raw(_history(spark, folder)))
 
 
 def return_thresholds(spark: SparkSession, folder: str, top_pct: float = TOP_PCT) -> DataFrame:
