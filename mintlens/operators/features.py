@@ -255,8 +255,7 @@ def early_features(history: DataFrame, early_days: int = 3, eps: float = EPS,
     """Seven cleaned features over the first ``early_days`` points."""
     out = summarize_series(history, early_days=early_days, eps=eps, key=key,
                            chunk_rows=chunk_rows)
-    return (out.where(F.col("n") >= early_days)
-            .select(*key, *early_columns(early_days, eps).keys()))
+    return out.where(F.col("n") >= early_days).select(*key, *EARLY_COLUMNS)
 
 
 def early_features_raw(history: DataFrame, days: int = 3,
@@ -264,8 +263,7 @@ def early_features_raw(history: DataFrame, days: int = 3,
                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Five early features with IEEE arithmetic and no clean-up."""
     out = summarize_series(history, raw_days=days, key=key, chunk_rows=chunk_rows)
-    return (out.where(F.col("n") >= days)
-            .select(*key, *raw_early_columns().keys()))
+    return out.where(F.col("n") >= days).select(*key, *RAW_EARLY_COLUMNS)
 
 
 def horizon_features(history: DataFrame, horizons: Sequence[int] = HORIZONS,
@@ -275,8 +273,7 @@ def horizon_features(history: DataFrame, horizons: Sequence[int] = HORIZONS,
     """Six cleaned features per horizon; NULL where the series is shorter."""
     out = summarize_series(history, horizons=horizons, eps=eps, key=key,
                            chunk_rows=chunk_rows)
-    return (out.where(F.col("n") >= min_rows)
-            .select(*key, *horizon_columns(horizons, eps).keys()))
+    return out.where(F.col("n") >= min_rows).select(*key, *horizon_names(horizons))
 
 
 EARLY_COLUMNS = ("early_return", "early_volatility", "early_sharpe",
@@ -306,5 +303,4 @@ def feature_table(history: DataFrame, early_days: int = 3,
                            horizons=horizons, eps=eps, chunk_rows=chunk_rows)
     return (out.where(F.col("n") >= min_rows)
             .select(F.col("coin_id").alias("symbol"), "return", "volatility",
-                    "max_drawdown", *early_columns(early_days, eps).keys(),
-                    *horizon_columns(horizons, eps).keys()))
+                    "max_drawdown", *EARLY_COLUMNS, *horizon_names(horizons)))
