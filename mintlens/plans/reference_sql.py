@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL text, for every ``.sql`` file present."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from mintlens.plans import chain, ingest, market, monitor, pairs
-from mintlens.plans.oracle import oracle_queries
+from mintlens.plans.reference_sql import reference_queries
 
 PLANS = (market, chain, ingest, monitor, pairs)
 
@@ -40,14 +40,14 @@ def _norm(v):
 
 
 def test_every_reference_sql_has_a_job():
-    assert all(callable(_job(name)) for name in oracle_queries())
+    assert all(callable(_job(name)) for name in reference_queries())
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(reference_queries()))
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     folder = data_root / scale
-    want = _duck(folder).execute(oracle_queries()[name]).fetchall()
+    want = _duck(folder).execute(reference_queries()[name]).fetchall()
     got = _job(name)(spark, str(folder)).collect()
     norm = [tuple(_norm(v) for v in r) for r in got]
     want = [tuple(_norm(v) for v in r) for r in want]
