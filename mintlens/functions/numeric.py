@@ -72,3 +72,40 @@ def clean_non_finite(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
+
+
+# SQL-text forms of the helpers above.  A job that builds many expressions
+# passes them to ``F.expr`` one string each, which keeps plan construction to
+# a few calls per expression.  Arguments are SQL expressions.
+NAN_SQL = "double('NaN')"
+POS_INF_SQL = "double('Infinity')"
+NEG_INF_SQL = "double('-Infinity')"
+
+
+def ieee_div_sql(num: str, den: str) -> str:
+    """SQL form of :func:`ieee_div`."""
+    return (f"CASE WHEN ({num}) IS NULL OR ({den}) IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN ({den}) = 0 THEN CASE WHEN isnan({num}) THEN {NAN_SQL} "
+            f"WHEN ({num}) > 0 THEN {POS_INF_SQL} WHEN ({num}) < 0 THEN {NEG_INF_SQL} "
+            f"ELSE {NAN_SQL} END ELSE ({num}) / ({den}) END")
+
+
+def ieee_ln_sql(x: str) -> str:
+    """SQL form of :func:`ieee_ln`."""
+    return (f"CASE WHEN ({x}) = 0 THEN {NEG_INF_SQL} WHEN ({x}) < 0 THEN {NAN_SQL} "
+            f"ELSE ln({x}) END")
+
+
+def nan_if_null_sql(x: str) -> str:
+    """SQL form of :func:`nan_if_null`."""
+    return f"coalesce(CAST(({x}) AS DOUBLE), {NAN_SQL})"
+
+
+def is_finite_sql(x: str) -> str:
+    """SQL form of :func:`is_finite`."""
+    return f"(({x}) IS NOT NULL AND NOT isnan({x}) AND abs({x}) != {POS_INF_SQL})"
+
+
+def finite_or_zero_sql(x: str) -> str:
+    """SQL form of :func:`finite_or_zero`."""
+    return f"CASE WHEN {is_finite_sql(x)} THEN ({x}) ELSE 0.0D END"

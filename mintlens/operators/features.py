@@ -19,96 +19,89 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import nan, finite_or_zero, ieee_div, ieee_ln, nan_if_null
-from .series import DEFAULT_CHUNK_ROWS, SERIES_KEY, drawdown_column, sequence_series
+from ..functions.numeric import (NAN_SQL, finite_or_zero_sql, ieee_div_sql, ieee_ln_sql,
+                                 nan_if_null_sql)
+from .series import DEFAULT_CHUNK_ROWS, SERIES_KEY, sequence_series
 
 EPS = 1e-9
 HORIZONS = (30, 90, 180, 365)
 
 
 
-def _scoped(cond: Column, value: Column) -> Column:
-    return F.when(cond, value)
-
-
 def _row_columns(seq: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per-point helper columns used by the aggregates."""
-    p, q = F.col("price"), F.col("prev_price")
-    step = F.col("position") >= 2
-    return seq.select(
-        *key, "position", "price", "market_cap", "volume",
-        nan_if_null(p).alias("_p"),
-        nan_if_null(F.col("market_cap")).alias("_cap"),
-        nan_if_null(F.col("volume")).alias("_vol"),
-        (p.isNull() | F.isnan(p) | (p <= 0)).cast("int").alias("_nonpos"),
-        F.when(step, ieee_ln(p) - ieee_ln(q)).alias("_lr"),
-        F.when(step, ieee_div(p - q, q)).alias("_sr"),
-        drawdown_column().alias("_dd"),
-    )
+    exprs = {
+        "_p": nan_if_null_sql("price"),
+        "_cap": nan_if_null_sql("market_cap"),
+        "_vol": nan_if_null_sql("volume"),
+        "_nonpos": "CAST((price IS NULL OR isnan(price) OR price <= 0) AS INT)",
+        "_lr": f"CASE WHEN position >= 2 THEN {ieee_ln_sql('price')} - "
+               f"{ieee_ln_sql('prev_price')} END",
+        "_sr": f"CASE WHEN position >= 2 THEN {ieee_div_sql('price - prev_price', 'prev_price')} END",
+        "_dd": f"CASE WHEN peak = 0 THEN {NAN_SQL} "
+               f"ELSE {ieee_div_sql(nan_if_null_sql('price') + ' - peak', 'peak')} END",
+    }
+    return seq.select(*key, "position", "price", "market_cap", "volume",
+                      *[F.expr(e).alias(k) for k, e in exprs.items()])
 
 
-def _positive_step(d: int | None = None) -> Column:
-    sr = F.col("_sr")
-    cond = sr.isNotNull() & ~F.isnan(sr) & (sr > 0)
-    if d is not None:
-        cond = cond & (F.col("position") <= d)
-    return F.count_if(cond)
+def _positive_step(d: int | None = None) -> str:
+    scope = "" if d is None else f" AND position <= {d}"
+    return f"count_if(_sr IS NOT NULL AND NOT isnan(_sr) AND _sr > 0{scope})"
 
 
-def _value_at(pos: int, name: str) -> Column:
-    return F.max(F.when(F.col("position") == pos, F.col(name)))
+def _value_at(pos: int, name: str) -> str:
+    return f"max(CASE WHEN position = {pos} THEN {name} END)"
 
 
-def _any(cond: Column) -> Column:
-    return F.max(cond.cast("int")) > 0
+def _any(cond: str) -> str:
+    return f"max(CAST(({cond}) AS INT)) > 0"
 
 
-def metric_aggs() -> dict[str, Column]:
+def metric_aggs() -> dict[str, str]:
     """Core metrics: total return, volatility of log returns, max drawdown."""
     return {
-        "_n": F.count(F.lit(1)),
+        "_n": "count(1)",
         "_first": _value_at(1, "_p"),
-        "_last": F.max_by("_p", "position"),
-        "_nonpos_any": _any(F.col("_nonpos") > 0),
-        "_vol_raw": F.stddev_pop("_lr"),
-        "_dd_min": F.min("_dd"),
-        "_dd_nan": _any(F.isnan("_dd")),
+        "_last": "max_by(_p, position)",
+        "_nonpos_any": _any("_nonpos > 0"),
+        "_vol_raw": "stddev_pop(_lr)",
+        "_dd_min": "min(_dd)",
+        "_dd_nan": _any("isnan(_dd)"),
     }
 
 
-def metric_columns() -> dict[str, Column]:
-    n, first, last = F.col("_n"), F.col("_first"), F.col("_last")
+def metric_columns() -> dict[str, str]:
     return {
-        "return": ieee_div(last - first, first),
-        "volatility": F.when((n == 1) | F.col("_nonpos_any"), nan())
-                       .otherwise(F.col("_vol_raw")),
-        "max_drawdown": F.when(F.col("_dd_nan"), nan()).otherwise(F.col("_dd_min")),
+        "return": ieee_div_sql("_last - _first", "_first"),
+        "volatility": f"CASE WHEN _n = 1 OR _nonpos_any THEN {NAN_SQL} ELSE _vol_raw END",
+        "max_drawdown": f"CASE WHEN _dd_nan THEN {NAN_SQL} ELSE _dd_min END",
     }
 
 
-def _window_aggs(prefix: str, d: int, with_drawdown: bool) -> dict[str, Column]:
+def _window_aggs(prefix: str, d: int, with_drawdown: bool) -> dict[str, str]:
     """Aggregates over the first ``d`` points, named with ``prefix``."""
-    in_d = F.col("position") <= d
+    in_d = f"position <= {d}"
     aggs = {
         f"{prefix}_last_p": _value_at(d, "_p"),
         f"{prefix}_last_cap": _value_at(d, "_cap"),
         f"{prefix}_last_vol": _value_at(d, "_vol"),
-        f"{prefix}_nonpos": _any(in_d & (F.col("_nonpos") > 0)),
-        f"{prefix}_lr_sd": F.stddev_pop(_scoped(in_d, F.col("_lr"))),
-        f"{prefix}_lr_mean": F.avg(_scoped(in_d, F.col("_lr"))),
-        f"{prefix}_avg_vol": F.avg(_scoped(in_d, F.col("_vol"))),
+        f"{prefix}_nonpos": _any(f"{in_d} AND _nonpos > 0"),
+        f"{prefix}_lr_sd": f"stddev_pop(CASE WHEN {in_d} THEN _lr END)",
+        f"{prefix}_lr_mean": f"avg(CASE WHEN {in_d} THEN _lr END)",
+        f"{prefix}_avg_vol": f"avg(CASE WHEN {in_d} THEN _vol END)",
         f"{prefix}_up": _positive_step(d),
     }
     if with_drawdown:
-        aggs[f"{prefix}_dd_min"] = F.min(_scoped(in_d, F.col("_dd")))
-        aggs[f"{prefix}_dd_nan"] = _any(in_d & F.isnan("_dd"))
+        aggs[f"{prefix}_dd_min"] = f"min(CASE WHEN {in_d} THEN _dd END)"
+        aggs[f"{prefix}_dd_nan"] = _any(f"{in_d} AND isnan(_dd)")
     return aggs
 
 
-def _first_aggs() -> dict[str, Column]:
+def _first_aggs() -> dict[str, str]:
     return {
         "_first_p": _value_at(1, "_p"),
         "_first_cap": _value_at(1, "_cap"),
@@ -117,11 +110,11 @@ def _first_aggs() -> dict[str, Column]:
     }
 
 
-def _growth(last: str, first: str, eps: float) -> Column:
-    return ieee_div(F.col(last) - F.col(first), F.col(first) + F.lit(eps))
+def _growth(last: str, first: str, eps: float) -> str:
+    return ieee_div_sql(f"{last} - {first}", f"{first} + CAST({eps!r} AS DOUBLE)")
 
 
-def _window_ratios(w: str, eps: float, raw: bool) -> dict[str, Column]:
+def _window_ratios(w: str, eps: float, raw: bool) -> dict[str, str]:
     """Unclean ratios over one scope, computed from aggregated columns."""
     e = 0.0 if raw else eps
     out = {
@@ -130,56 +123,55 @@ def _window_ratios(w: str, eps: float, raw: bool) -> dict[str, Column]:
         f"{w}_g_vol": _growth(f"{w}_last_vol", "_first_vol", e),
     }
     if not raw:
-        out[f"{w}_sharpe"] = ieee_div(F.col(f"{w}_lr_mean"), F.col(f"{w}_lr_sd") + F.lit(eps))
+        out[f"{w}_sharpe"] = ieee_div_sql(f"{w}_lr_mean",
+                                          f"{w}_lr_sd + CAST({eps!r} AS DOUBLE)")
     return out
 
 
-def _clean_risk(w: str, name: str) -> Column:
+def _clean_risk(w: str, name: str) -> str:
     """0.0 when a price in scope is zero, negative or missing; else cleaned."""
-    return F.when(F.col(f"{w}_nonpos"), F.lit(0.0)).otherwise(finite_or_zero(F.col(name)))
+    return f"CASE WHEN {w}_nonpos THEN 0.0D ELSE {finite_or_zero_sql(name)} END"
 
 
-def early_columns(days: int, eps: float) -> dict[str, Column]:
+def early_columns(days: int, eps: float) -> dict[str, str]:
     w = "_e"
     return {
-        "early_return": finite_or_zero(F.col(f"{w}_g_p")),
+        "early_return": finite_or_zero_sql(f"{w}_g_p"),
         "early_volatility": _clean_risk(w, f"{w}_lr_sd"),
         "early_sharpe": _clean_risk(w, f"{w}_sharpe"),
-        "early_marketcap_growth": finite_or_zero(F.col(f"{w}_g_cap")),
-        "early_volume_growth": finite_or_zero(F.col(f"{w}_g_vol")),
-        "early_avg_volume": finite_or_zero(F.col(f"{w}_avg_vol")),
-        "early_positive_days": F.col(f"{w}_up").cast("long"),
+        "early_marketcap_growth": finite_or_zero_sql(f"{w}_g_cap"),
+        "early_volume_growth": finite_or_zero_sql(f"{w}_g_vol"),
+        "early_avg_volume": finite_or_zero_sql(f"{w}_avg_vol"),
+        "early_positive_days": f"CAST({w}_up AS BIGINT)",
     }
 
 
-def raw_early_columns() -> dict[str, Column]:
+def raw_early_columns() -> dict[str, str]:
     w = "_r"
     return {
-        "early_return": F.col(f"{w}_g_p"),
-        "early_volatility": F.when(F.col(f"{w}_nonpos"), nan()).otherwise(F.col(f"{w}_lr_sd")),
-        "marketcap_growth": F.col(f"{w}_g_cap"),
-        "avg_volume": F.col(f"{w}_avg_vol"),
-        "positive_days": F.col(f"{w}_up").cast("long"),
+        "early_return": f"{w}_g_p",
+        "early_volatility": f"CASE WHEN {w}_nonpos THEN {NAN_SQL} ELSE {w}_lr_sd END",
+        "marketcap_growth": f"{w}_g_cap",
+        "avg_volume": f"{w}_avg_vol",
+        "positive_days": f"CAST({w}_up AS BIGINT)",
     }
 
 
-def horizon_columns(horizons: Sequence[int], eps: float) -> dict[str, Column]:
-    out: dict[str, Column] = {}
+def horizon_columns(horizons: Sequence[int], eps: float) -> dict[str, str]:
+    out: dict[str, str] = {}
     for d in horizons:
         w = f"_h{d}"
-        long_enough = F.col("_n") >= d
 
-        def gate(c: Column) -> Column:
-            return F.when(long_enough, c)
+        def gate(c: str) -> str:
+            return f"CASE WHEN _n >= {d} THEN {c} END"
 
-        dd = F.col(f"{w}_dd_min")
-        out[f"return_{d}d"] = gate(finite_or_zero(F.col(f"{w}_g_p")))
+        out[f"return_{d}d"] = gate(finite_or_zero_sql(f"{w}_g_p"))
         out[f"volatility_{d}d"] = gate(_clean_risk(w, f"{w}_lr_sd"))
         out[f"sharpe_{d}d"] = gate(_clean_risk(w, f"{w}_sharpe"))
         out[f"max_drawdown_{d}d"] = gate(
-            F.when(F.col(f"{w}_dd_nan"), F.lit(0.0)).otherwise(finite_or_zero(dd)))
-        out[f"volume_growth_{d}d"] = gate(finite_or_zero(F.col(f"{w}_g_vol")))
-        out[f"marketcap_growth_{d}d"] = gate(finite_or_zero(F.col(f"{w}_g_cap")))
+            f"CASE WHEN {w}_dd_nan THEN 0.0D ELSE {finite_or_zero_sql(f'{w}_dd_min')} END")
+        out[f"volume_growth_{d}d"] = gate(finite_or_zero_sql(f"{w}_g_vol"))
+        out[f"marketcap_growth_{d}d"] = gate(finite_or_zero_sql(f"{w}_g_cap"))
     return out
 
 
@@ -197,9 +189,9 @@ def summarize_series(history: DataFrame, *, metrics: bool = False,
     """
     key = list(key)
     rows = _row_columns(sequence_series(history, key, chunk_rows), key)
-    aggs: dict[str, Column] = {"_n": F.count(F.lit(1))}
+    aggs: dict[str, str] = {"_n": "count(1)"}
     aggs.update(_first_aggs())
-    ratios: dict[str, Column] = {}
+    ratios: dict[str, str] = {}
     if metrics:
         aggs.update(metric_aggs())
     if early_days is not None:
@@ -211,10 +203,10 @@ def summarize_series(history: DataFrame, *, metrics: bool = False,
     for d in horizons:
         aggs.update(_window_aggs(f"_h{d}", d, with_drawdown=True))
         ratios.update(_window_ratios(f"_h{d}", eps, raw=False))
-    agg = rows.groupBy(*key).agg(*[c.alias(k) for k, c in aggs.items()])
-    agg = agg.select("*", *[c.alias(k) for k, c in ratios.items()])
+    agg = rows.groupBy(*key).agg(*[F.expr(c).alias(k) for k, c in aggs.items()])
+    agg = agg.select("*", *[F.expr(c).alias(k) for k, c in ratios.items()])
 
-    cols: dict[str, Column] = {}
+    cols: dict[str, str] = {}
     if metrics:
         cols.update(metric_columns())
     if early_days is not None:
@@ -224,7 +216,7 @@ def summarize_series(history: DataFrame, *, metrics: bool = False,
     cols.update(horizon_columns(horizons, eps))
     return agg.select(*key, F.col("_n").alias("n"),
                       F.col("_first_raw").alias("first_price"),
-                      *[c.alias(k) for k, c in cols.items()])
+                      *[F.expr(c).alias(k) for k, c in cols.items()])
 
 
 def series_metrics(history: DataFrame, key: Sequence[str] = SERIES_KEY,
