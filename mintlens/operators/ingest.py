@@ -86,8 +86,8 @@ def listed_ids(listing: DataFrame) -> DataFrame:
 def latest_run(listing: DataFrame) -> DataFrame:
     """The listing rows of the latest run (latest fetch time, then run id)."""
     last = listing.agg(F.max_by("listing_run", F.struct("fetched_at", "listing_run"))
-                       .alias("r")).scalar()
-    return listing.where(F.col("listing_run") == last)
+                       .alias("r")).first()["r"]
+    return listing.where(F.col("listing_run") == F.lit(last))
 
 
 def pending_series(listing: DataFrame, stored: DataFrame,

@@ -13,6 +13,7 @@ values inside a band are ranked.  Small inputs use the whole range as band.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,9 +30,9 @@ WORST = "worst_performer"
 AVERAGE = "average"
 
 
-def _rank_index(n: Column, q: float) -> Column:
+def _rank_index(n: int, q: float) -> int:
     """``round((n - 1) * q)`` with halves rounded up."""
-    return F.floor((n - 1).cast("double") * F.lit(q) + F.lit(0.5)).cast("long")
+    return math.floor((n - 1) * q + 0.5)
 
 
 def nearest_rank_values(values: DataFrame, column: str,
@@ -39,6 +40,8 @@ def nearest_rank_values(values: DataFrame, column: str,
     """One row: per name in ``quantiles`` its nearest-rank value, and ``n``.
 
     ``n`` counts non-NULL values, NaN included.  Values are NULL when n is 0.
+    The sketch and the counts below each band are a few numbers, fetched
+    once and folded into the ranking query as literals.
     """
     v = F.col("v")
     vals = values.select(F.col(column).cast("double").alias("v")).where(v.isNotNull())
@@ -48,23 +51,22 @@ def nearest_rank_values(values: DataFrame, column: str,
     probs: list[float] = []
     for q in quantiles.values():
         probs += [max(0.0, q - BAND_HALF_WIDTH), min(1.0, q + BAND_HALF_WIDTH)]
-    stats = vals.agg(F.struct(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(sketch_v, probs, SKETCH_ACCURACY).alias("pa"),
-    ).alias("s")).scalar()
-    n = stats["n"]
+    stats = vals.agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx(sketch_v, probs, SKETCH_ACCURACY).alias("pa")).first()
+    n = int(stats["n"])
     small = n < SMALL_INPUT
-    lo = {nm: F.when(small, F.lit(float("-inf"))).otherwise(stats["pa"][2 * i])
-          for i, nm in enumerate(names)}
-    hi = {nm: F.when(small, pos_inf()).otherwise(stats["pa"][2 * i + 1])
+    lo = {nm: float("-inf") if small else float(stats["pa"][2 * i]) for i, nm in enumerate(names)}
+    hi = {nm: float("inf") if small else float(stats["pa"][2 * i + 1])
           for i, nm in enumerate(names)}
     k = {nm: _rank_index(n, q) for nm, q in quantiles.items()}
 
     def in_band(nm: str) -> Column:
-        return (v >= lo[nm]) & ((v <= hi[nm]) | ((hi[nm] == pos_inf()) & F.isnan(v)))
+        upper = v <= F.lit(hi[nm])
+        if hi[nm] == float("inf"):
+            upper = upper | F.isnan(v)
+        return (v >= F.lit(lo[nm])) & upper
 
-    below = vals.agg(F.struct(*[F.count_if(v < lo[nm]).alias(nm) for nm in names])
-                     .alias("b")).scalar()
+    below = vals.agg(*[F.count_if(v < F.lit(lo[nm])).alias(nm) for nm in names]).first()
     band = (vals.select(v, F.explode(F.array_compact(F.array(
                 *[F.when(in_band(nm), F.lit(nm)) for nm in names]))).alias("name"))
             .groupBy("name", "v").agg(F.count(F.lit(1)).alias("cnt")))
@@ -74,13 +76,13 @@ def nearest_rank_values(values: DataFrame, column: str,
     start = F.lit(None).cast("long")
     target = F.lit(None).cast("long")
     for nm in names:
-        start = F.when(F.col("name") == nm, below[nm]).otherwise(start)
-        target = F.when(F.col("name") == nm, k[nm]).otherwise(target)
+        start = F.when(F.col("name") == nm, F.lit(int(below[nm]))).otherwise(start)
+        target = F.when(F.col("name") == nm, F.lit(k[nm])).otherwise(target)
     first = start + F.col("before")
     picked = ranked.where((first <= target) & (target < first + F.col("cnt")))
     return picked.agg(
         *[F.max(F.when(F.col("name") == nm, v)).alias(nm) for nm in names],
-    ).select(*names, n.alias("n"))
+    ).select(*names, F.lit(n).cast("long").alias("n"))
 
 
 def return_thresholds(metrics: DataFrame, top_pct: float = 0.1,
@@ -90,9 +92,8 @@ def return_thresholds(metrics: DataFrame, top_pct: float = 0.1,
 
 
 def _with_thresholds(metrics: DataFrame, top_pct: float, column: str) -> tuple[Column, Column]:
-    t = return_thresholds(metrics, top_pct, column)
-    s = t.select(F.struct("upper", "lower").alias("t")).scalar()
-    return s["upper"], s["lower"]
+    t = return_thresholds(metrics, top_pct, column).first()
+    return F.lit(t["upper"]).cast("double"), F.lit(t["lower"]).cast("double")
 
 
 def label_performers(metrics: DataFrame, top_pct: float = 0.1,

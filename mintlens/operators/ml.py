@@ -18,17 +18,23 @@ def standardize_metrics(table: DataFrame, columns: Sequence[str] = METRICS,
     """Z-score each column over rows where all columns are finite.
 
     ``z = (x - mean) / sd`` with the population deviation; a column with
-    ``sd == 0`` gives 0 on every row.
+    ``sd == 0`` gives 0 on every row.  The means and deviations are one
+    aggregation whose six numbers are folded into the projection.
     """
     keep = table.where(F.lit(True) if not columns else
                        _all(is_finite(F.col(c)) for c in columns))
-    stats = keep.agg(F.struct(*[F.avg(c).alias(f"m_{c}") for c in columns],
-                              *[F.stddev_pop(c).alias(f"s_{c}") for c in columns])
-                     .alias("s")).scalar()
+    stats = keep.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
+                     *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
     zs = []
     for c in columns:
         m, s = stats[f"m_{c}"], stats[f"s_{c}"]
-        zs.append(F.when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s).alias(f"z_{c}"))
+        if s is None:
+            z = F.lit(None).cast("double")
+        elif s == 0:
+            z = F.lit(0.0)
+        else:
+            z = (F.col(c) - F.lit(m)) / F.lit(s)
+        zs.append(z.alias(f"z_{c}"))
     return keep.select(key, label, *zs)
 
 

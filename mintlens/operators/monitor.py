@@ -188,7 +188,7 @@ def new_registry_rows(registry: DataFrame | None, records: DataFrame) -> DataFra
     start: Column | int = 1
     if registry is not None:
         fresh = fresh.join(registry.select("mint"), "mint", "left_anti")
-        start = F.coalesce(registry.agg(F.max("id")).scalar(), F.lit(0)) + 1
+        start = (registry.agg(F.max("id")).first()[0] or 0) + 1
     with_ids = sequence_ids(fresh, ["created_at", "mint"], F.to_date("created_at"), start)
     return with_ids.select(
         "id", "mint", "name", "symbol", "created_at", "platform", "creation_tx",
