@@ -134,3 +134,65 @@ def test_transaction_summary_sizes(landed):
             want = None
         assert r.size_bytes == want, r.signature
         assert r.instruction_count == len(txs[r.signature]["instructions"])
+
+
+def _kind(program, data):
+    disc = None if data is None else data[:8].hex()
+    if program == S.LAUNCH_PROGRAM:
+        return {S.CREATE_DISCRIMINATOR: "create", S.BUY_DISCRIMINATOR: "buy",
+                S.SELL_DISCRIMINATOR: "sell"}.get(disc, "other")
+    if program == S.POOL_PROGRAM and disc == S.POOL_INIT_DISCRIMINATOR:
+        return "pool_init"
+    return "other"
+
+
+def _instructions(txs):
+    """(signature, position, program, kind) of every top-level instruction."""
+    for sig, t in txs.items():
+        for pos, ins in enumerate(t["instructions"]):
+            program = _key(t["account_keys"], ins["program_id_index"])
+            yield sig, pos, program, _kind(program, S.b58decode(ins["data"]))
+
+
+def test_instruction_kinds_match(landed):
+    txs, df = landed
+    want = {(s, p): (prog, k) for s, p, prog, k in _instructions(txs)}
+    got = {(r.signature, r.position): (r.program, r.kind)
+           for r in chain.instruction_kinds(df).collect()}
+    assert got == want
+
+
+def test_program_instructions_match(landed):
+    txs, df = landed
+    want = {(s, p) for s, p, prog, _ in _instructions(txs) if prog == S.LAUNCH_PROGRAM}
+    got = {(r.signature, r.position) for r in chain.program_instructions(df).collect()}
+    assert got == want
+
+
+def test_instruction_kind_daily_match(landed):
+    txs, df = landed
+    counts: dict = {}
+    for sig, _, _, kind in _instructions(txs):
+        if kind == "other":
+            continue
+        t = txs[sig]
+        k = (t["observed_at"].date(), kind, t["err"] is None)
+        n, sigs = counts.get(k, (0, set()))
+        counts[k] = (n + 1, sigs | {sig})
+    want = {k: (n, len(s)) for k, (n, s) in counts.items()}
+    got = {(r.day, r.kind, r.success): (r.instructions, r.transactions)
+           for r in chain.instruction_kind_daily(df).collect()}
+    assert got == want
+
+
+def test_pool_scan_stats_and_launch_summary_match(landed):
+    txs, df = landed
+    pool_txs = [s for s, t in txs.items() if S.POOL_PROGRAM in t["account_keys"]]
+    pools = _expected_pools(txs)
+    stats = chain.pool_scan_stats(df).first()
+    assert (stats.transactions, stats.launches) == (len(pool_txs), len(pools))
+    launches = _expected_launches(txs)
+    got = {r.kind: (r.launches, r.tokens) for r in chain.launch_summary(
+        chain.token_launches(df), chain.pool_launches(df)).collect()}
+    assert got == {"token": (len(launches), len({v[0] for v in launches.values()})),
+                   "pool": (len(pools), len(set(pools.values())))}
