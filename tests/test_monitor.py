@@ -225,3 +225,73 @@ def test_bounded_watchlist_matches_plain_replay(spark, capacity, seed):
             pd.Timestamp(r.evicted_at) == w["evicted_at"]
         assert same_time, mint
     assert want["evicted_by"].notna().sum() > 20
+
+
+RECORD_DDL = ("mint string, name string, symbol string, created_at timestamp, "
+              "platform string, creation_tx string")
+
+
+def test_registry_merge_first_write_wins(spark):
+    # Made-up token records: mint "b" launches twice, "c" before and after the cut.
+    cut = T0 + dt.timedelta(days=10)
+    recs = [("a", "A", "A", T0 + dt.timedelta(days=1), "pump_fun", "tx1"),
+            ("b", "B", "B", T0 + dt.timedelta(days=2), "pump_fun", "tx3"),
+            ("b", "B2", "B2", T0 + dt.timedelta(days=2), "pump_fun", "tx2"),
+            ("c", "C", "C", T0 + dt.timedelta(days=3), "pump_fun", "tx4"),
+            ("c", "C2", "C2", T0 + dt.timedelta(days=11), "pump_fun", "tx5"),
+            ("e", "E", "E", T0 + dt.timedelta(days=12), "pump_fun", "tx7"),
+            ("d", "D", "D", T0 + dt.timedelta(days=12), "pump_fun", "tx6")]
+    df = spark.createDataFrame(recs, RECORD_DDL)
+    before = df.where(F.col("created_at") < F.lit(cut))
+    after = df.where(F.col("created_at") >= F.lit(cut))
+    first = monitor.new_registry_rows(None, before)
+    rows = {r.mint: (r.id, r.creation_tx) for r in first.collect()}
+    assert rows == {"a": (1, "tx1"), "b": (2, "tx2"), "c": (3, "tx4")}
+    fresh = {r.mint: (r.id, r.creation_tx)
+             for r in monitor.new_registry_rows(first, after).collect()}
+    assert fresh == {"d": (4, "tx6"), "e": (5, "tx7")}
+    merged = first.unionByName(monitor.new_registry_rows(first, after))
+    assert monitor.new_registry_rows(merged, after).count() == 0
+
+
+def test_delayed_admission_window_and_ties(spark):
+    # Made-up launches and measures around the one-hour decision window.
+    launches = spark.createDataFrame(
+        [("m1", T0), ("m2", T0), ("m3", T0)], "mint string, created_at timestamp")
+    hour = dt.timedelta(hours=1)
+    rows = [("m1", T0 + hour, 3.0, 20, 50, 0.0, 11.0),               # at the end: counts
+            ("m1", T0 + hour, 25.0, 200, 60, 0.0, 150.0),            # same time, more liquidity
+            ("m1", T0 + hour + dt.timedelta(seconds=1), 0.0, 0, 0, 0.0, 0.0),  # too late
+            ("m2", T0 - dt.timedelta(seconds=1), 50.0, 500, 500, 0.0, 500.0),  # too early
+            ("m3", T0, None, None, None, None, None)]
+    metrics = spark.createDataFrame(rows, METRICS_DDL)
+    got = {r.mint: r for r in monitor.delayed_admission(launches, metrics).collect()}
+    naive = T0.replace(tzinfo=None)
+    assert got["m1"].metrics_at == naive + hour
+    assert (got["m1"].checks_passed, got["m1"].admitted, got["m1"].score, got["m1"].tier) \
+        == (5, True, 9, 1)
+    assert got["m2"].metrics_at is None
+    assert (got["m2"].checks_passed, got["m2"].admitted, got["m2"].tier) == (1, False, 3)
+    assert (got["m3"].checks_passed, got["m3"].admitted, got["m3"].tier) == (1, False, 3)
+    assert all(r.decided_at == naive + hour for r in got.values())
+
+
+def test_samples_at_poll_time_use_latest_rows(spark):
+    as_of = T0 + dt.timedelta(days=1)
+    tokens = spark.createDataFrame([("q", T0, 2), ("none", T0, 3), ("later", as_of + dt.timedelta(1), 1)],
+                                   "mint string, created_at timestamp, monitoring_tier int")
+    quotes = spark.createDataFrame(
+        [("q", T0 + dt.timedelta(hours=1), 1.0, 0.02), ("q", T0 + dt.timedelta(hours=2), 2.0, 0.04),
+         ("q", as_of + dt.timedelta(seconds=1), 9.0, 0.18)],
+        "mint string, timestamp timestamp, price_usd double, price_sol double")
+    metrics = spark.createDataFrame(
+        [("q", T0 + dt.timedelta(hours=3), 4.0, 10, 5, 0.0, None),
+         ("q", T0 + dt.timedelta(hours=3), 7.0, None, 6, 0.0, 1.0)], METRICS_DDL)
+    got = {r.mint: r for r in monitor.token_metric_samples(tokens, quotes, metrics, as_of).collect()}
+    assert set(got) == {"q", "none"}
+    q = got["q"]
+    assert (q.price_usd, q.price_sol, q.liquidity_sol, q.holder_count, q.tx_count, q.volume_1h) \
+        == (2.0, 0.04, 7.0, 0, 6, 1.0)
+    n = got["none"]
+    assert n.timestamp == as_of.replace(tzinfo=None)
+    assert (n.price_usd, n.liquidity_sol, n.holder_count, n.monitoring_tier) == (0.0, 0.0, 0, 3)
