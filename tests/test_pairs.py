@@ -93,3 +93,37 @@ def test_first_usable_source(captured):
     for cid in {k[0] for k in found}:
         best = min(p for c, p in found if c == cid)
         assert {k for k in chosen if k[0] == cid} == {(cid, best)}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_pair_csv_round_trip(spark, data_root, scale, tmp_path):
+    from mintlens.plans import pairs as pair_jobs
+
+    folder = str(data_root / scale)
+    want = sorted(tuple(r) for r in pairs.first_usable_source(
+        read_table(spark, folder, "pair_captures")).drop("position").collect())
+    out = str(tmp_path / "pairs_csv")
+    got = sorted(tuple(r) for r in pair_jobs.pair_capture_job(spark, folder, output=out).collect())
+    assert got == want
+    with open(next((tmp_path / "pairs_csv").glob("part-*.csv"))) as f:
+        assert f.readline().strip().split(",")[:3] == ["capture_id", "priority", "pair_name"]
+
+
+def test_screen_parses_money_and_age(spark):
+    # Made-up screen rows with display formats as the page shows them.
+    rows = [(1, "AAA/SOL", "$1", "+5%", "$12.3K", "$24.6K", "45m"),
+            (1, "BBB/SOL", "$1", "-2%", "$2.6M", "$1.3M", "7h"),
+            (1, "CCC/SOL", "$1", "0%", "$999", "$5K", "1h"),       # too little liquidity
+            (1, "DDD/SOL", "$1", "0%", "$5K", "$5K", "2d"),        # too old
+            (2, "EEE/SOL", "$1", "1.5%", "$1,000", "$10", "12h")]  # both bounds inclusive
+    df = spark.createDataFrame(rows, "capture_id long, pair_name string, price string, "
+                                     "price_change string, liquidity string, volume string, "
+                                     "age string")
+    typed = {r.pair_name: r for r in pairs.typed_pairs(df).collect()}
+    assert typed["AAA/SOL"].liquidity_usd == pytest.approx(12_300.0)
+    assert typed["BBB/SOL"].volume_usd == pytest.approx(1_300_000.0)
+    assert typed["AAA/SOL"].age_hours == pytest.approx(0.75)
+    assert typed["EEE/SOL"].price_change_pct == pytest.approx(1.5)
+    screened = {(r.capture_id, r.rank): r.pair_name
+                for r in pairs.new_pairs_screen(pairs.typed_pairs(df)).collect()}
+    assert screened == {(1, 1): "AAA/SOL", (1, 2): "BBB/SOL", (2, 1): "EEE/SOL"}
