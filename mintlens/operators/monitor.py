@@ -254,12 +254,17 @@ def resolve_token_ids(samples: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def poll_prices(replies: DataFrame, rate: float = SOL_USD_RATE) -> DataFrame:
-    """Distinct (mint, observed_at) polls with the reply's price, 0.0 if none."""
-    polls = replies.select("mint", "observed_at").distinct()
-    prices = (price_quotes(replies, rate)
-              .groupBy("mint", F.col("timestamp").alias("observed_at"))
-              .agg(F.max("price_usd").alias("price_usd")))
-    out = polls.join(prices, ["mint", "observed_at"], "left")
+    """Distinct (mint, observed_at) polls with the reply's price, 0.0 if none.
+
+    One aggregation per poll: the price of a status-200 reply holding an
+    entry for its mint (as :func:`price_quotes`), the largest if a poll
+    landed more than once; partial aggregation combines a busy mint's
+    replies before the shuffle.
+    """
+    data = F.from_json("body", QUOTE_BODY)["data"]
+    usable = (F.col("status") == 200) & data.isNotNull() & F.map_contains_key(data, F.col("mint"))
+    price = F.when(usable, F.coalesce(F.element_at(data, F.col("mint"))["price"], F.lit(0.0)))
+    out = replies.groupBy("mint", "observed_at").agg(F.max(price).alias("price_usd"))
     p = F.coalesce("price_usd", F.lit(0.0))
     return out.select("mint", "observed_at", p.alias("price_usd"),
                       (p / F.lit(rate)).alias("price_sol"))
