@@ -196,3 +196,22 @@ def test_pool_scan_stats_and_launch_summary_match(landed):
         chain.token_launches(df), chain.pool_launches(df)).collect()}
     assert got == {"token": (len(launches), len({v[0] for v in launches.values()})),
                    "pool": (len(pools), len(set(pools.values())))}
+
+
+def test_decode_and_metadata_match(landed):
+    txs, df = landed
+    want_bytes = {}
+    want_meta = {}
+    for sig, t in txs.items():
+        for pos, ins in enumerate(t["instructions"]):
+            data = S.b58decode(ins["data"])
+            want_bytes[(sig, pos)] = data
+            program = _key(t["account_keys"], ins["program_id_index"])
+            if _kind(program, data) == "create":
+                want_meta[(sig, pos)] = S.parse_create_metadata(data)
+    got = {(r.signature, r.position): None if r.bytes is None else bytes(r.bytes)
+           for r in chain.decode_instructions(df).collect()}
+    assert got == want_bytes
+    meta = {(r.signature, r.position): (r.name, r.symbol, r.uri)
+            for r in chain.launch_metadata(df).collect()}
+    assert meta == want_meta
