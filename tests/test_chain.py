@@ -215,3 +215,34 @@ def test_decode_and_metadata_match(landed):
     meta = {(r.signature, r.position): (r.name, r.symbol, r.uri)
             for r in chain.launch_metadata(df).collect()}
     assert meta == want_meta
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_launch_valuation_matches_latest_read(spark, data_root, scale):
+    from mintlens.operators import curve
+
+    folder = str(data_root / scale)
+    latest: dict = {}
+    reads: dict = {}
+    for r in pq.read_table(f"{folder}/curve_states.parquet").to_pylist():
+        m = r["mint"]
+        reads[m] = reads.get(m, 0) + 1
+        key = (r["observed_at"], r["virtual_sol_reserves"])
+        if m not in latest or key > (latest[m]["observed_at"], latest[m]["virtual_sol_reserves"]):
+            latest[m] = r
+    txs = read_table(spark, folder, "chain_txs")
+    first = chain.earliest_launch_per_mint(chain.token_launches(txs))
+    names = {r.mint: (r.name, r.symbol) for r in first.collect()}
+    got = {r.mint: r for r in curve.launch_valuation(
+        read_table(spark, folder, "curve_states"), first).collect()}
+    assert set(got) == set(latest)
+    for m, s in latest.items():
+        price = 0.0 if s["virtual_token_reserves"] == 0 else \
+            s["virtual_sol_reserves"] / s["virtual_token_reserves"]
+        r = got[m]
+        assert r.observed_at == s["observed_at"]
+        assert r.price_sol == pytest.approx(price)
+        assert r.market_cap_sol == pytest.approx(price * s["total_supply"])
+        assert r.completed == (s["virtual_token_reserves"] == 0)
+        assert (r.name, r.symbol) == names.get(m, (None, None))
+        assert r.reads == reads[m]
