@@ -295,3 +295,20 @@ def test_samples_at_poll_time_use_latest_rows(spark):
     n = got["none"]
     assert n.timestamp == as_of.replace(tzinfo=None)
     assert (n.price_usd, n.liquidity_sol, n.holder_count, n.monitoring_tier) == (0.0, 0.0, 0, 3)
+
+
+def test_token_records_and_id_resolution(spark):
+    # Made-up launches: a missing name and symbol default, an empty one stays.
+    launches = spark.createDataFrame(
+        [("m1", "sig1", 1, T0, None, None, "u"), ("m2", "sig2", 2, T0, "", "S", "u")],
+        "mint string, signature string, slot long, timestamp timestamp, name string, "
+        "symbol string, uri string")
+    recs = {r.creation_tx: r for r in monitor.token_records(launches).collect()}
+    assert (recs["sig1"].name, recs["sig1"].symbol) == (monitor.UNKNOWN, monitor.UNKNOWN)
+    assert (recs["sig2"].name, recs["sig2"].symbol, recs["sig2"].platform) == ("", "S", "pump_fun")
+    registry = spark.createDataFrame([(7, "m1")], "id long, mint string")
+    samples = spark.createDataFrame(
+        [("m1", T0, 1.0, 0.02), ("m1", T0, 1.0, 0.02), ("m9", T0, 3.0, 0.06)],
+        "mint string, timestamp timestamp, price_usd double, price_sol double")
+    got = [(r.token_id, r.mint) for r in monitor.resolve_token_ids(samples, registry).collect()]
+    assert got == [(7, "m1"), (7, "m1")]
