@@ -25,13 +25,15 @@ def write_id_list(spark: SparkSession, ids: DataFrame, column: str, name: str,
                   path: str | None = None) -> str | None:
     """Write sorted distinct ids one per line as text; nothing when empty.
 
-    Returns the folder written, or None when there were no ids.
+    The sort range-partitions the ids, so the part files are written in
+    parallel and read in part order give the ids in sorted order.  Returns
+    the folder written, or None when there were no ids.
     """
     distinct_ids = ids.select(column).where(ids[column].isNotNull()).distinct()
     if distinct_ids.isEmpty():
         return None
     target = path or scratch_path(spark, name)
-    distinct_ids.orderBy(column).coalesce(1).write.mode("overwrite").text(target)
+    distinct_ids.orderBy(column).write.mode("overwrite").text(target)
     return target
 
 
