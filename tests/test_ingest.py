@@ -33,3 +33,21 @@ def test_coin_snapshots_take_latest_reply(spark, data_root, scale):
         want = len(doc["prices"]) if isinstance(doc, dict) and isinstance(
             doc.get("prices"), list) else None
         assert g.points == want, coin
+
+
+def test_frequency_lookback_bounds_and_unknown_frequency(spark):
+    import datetime as dt
+
+    as_of = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
+    rows = [("c", "minute", as_of - dt.timedelta(days=7)),                        # first kept
+            ("c", "minute", as_of - dt.timedelta(days=7, microseconds=1)),        # just outside
+            ("c", "minute", as_of),                                               # last kept
+            ("c", "minute", as_of + dt.timedelta(microseconds=1)),                # after as_of
+            ("c", "daily", as_of - dt.timedelta(days=300))]
+    df = spark.createDataFrame(rows, "coin_id string, frequency string, timestamp timestamp")
+    got = sorted(r.timestamp for r in ingest.frequency_lookback(df, "minute", as_of).collect())
+    naive = as_of.replace(tzinfo=None)
+    assert got == [naive - dt.timedelta(days=7), naive]
+    assert ingest.frequency_lookback(df, "daily", as_of).count() == 1
+    with pytest.raises(ValueError):
+        ingest.frequency_lookback(df, "weekly", as_of)
