@@ -312,3 +312,17 @@ def test_token_records_and_id_resolution(spark):
         "mint string, timestamp timestamp, price_usd double, price_sol double")
     got = [(r.token_id, r.mint) for r in monitor.resolve_token_ids(samples, registry).collect()]
     assert got == [(7, "m1"), (7, "m1")]
+
+
+def test_price_history_rows_defaults(spark):
+    samples = spark.createDataFrame(
+        [(1, T0, 2.0, None, None), (1, T0, 2.0, None, None), (2, T0, None, 0.5, 1)],
+        "token_id long, timestamp timestamp, price_usd double, price_sol double, "
+        "monitoring_tier int")
+    rows = {r.token_id: r for r in monitor.price_history_rows(samples).collect()}
+    assert len(rows) == 2 and monitor.price_history_rows(samples).count() == 2
+    a, b = rows[1], rows[2]
+    assert (a.price_usd, a.price_sol, a.market_cap_usd, a.holder_count, a.monitoring_tier) \
+        == (2.0, 0.0, 0.0, 0, 3)
+    assert (a.buy_count_5min, a.sell_count_5min, a.largest_buy_5min) == (None, None, None)
+    assert (b.price_usd, b.price_sol, b.monitoring_tier) == (0.0, 0.5, 1)
