@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,27 +12,25 @@ PROBES = 12
 SHINGLE_WORDS = 5
 
 
-def _probe_table() -> str:
-    """For each bin, every other bin in a fixed random order."""
-    rows = []
-    for i in range(BINS):
-        order = [j for j in range(BINS) if j != i]
-        random.Random(i).shuffle(order)
-        rows.append(f"array({', '.join(map(str, order))})")
-    return f"array({', '.join(rows)})"
-
-
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: eight longs that hold the low bits of 128 bin minima of ``text``.
 
     Every five-word shingle (a shorter text: its words together) is hashed
     once; the top bits choose a bin and each bin keeps its least hash.  An empty
     bin takes the value of the first filled bin in its own random order of the
-    others (optimal densification), hashed again with the bin's number so that copies of one value do not
-    agree with another's all at once.  Equal sets give equal fingerprints of full length.  Case is folded, and words are separated by white space.  A null text counts as empty.
+    others (optimal densification), hashed again with the bin's number so that
+    copies of one value do not agree with another's all at once.  Equal sets
+    give equal fingerprints of full length.  Case is folded, and words are
+    separated by white space.  A null text counts as empty.
     """
     empties = ", ".join(f"{((b + 1) << SHIFT) - 1}L" for b in range(-BINS // 2, BINS // 2))
-    probes = ", ".join(f"nullif(_m[_p[i][{k}]], _e[_p[i][{k}]])" for k in range(PROBES))
+
+    def bin_value(number: str) -> str:
+        return f"nullif(_m[int({number})], _e[int({number})])"
+
+    # A few hashed probes nearly always find a filled bin; an odd stride then visits every bin.
+    probes = ", ".join(bin_value(f"pmod(xxhash64(i, {k}), {BINS})") for k in range(PROBES))
+    every = bin_value(f"(i * 37 + j * (2 * i + 1)) % {BINS}")
     words = [f"_w[i{f' + {k}' if k else ''}]" for k in range(SHINGLE_WORDS)]
     kept = rows.columns
     step = rows.selectExpr(
@@ -43,9 +39,9 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         aggregate(_w, 0L, (a, w) -> xxhash64(a, w))), transform(sequence(0, size(_w) - {SHINGLE_WORDS}), i -> xxhash64(
         {', '.join(words)}))))) AS _s""").drop("_w")
     step = step.selectExpr("*", f"""filter(_s, (x, i) -> i = 0 OR shiftright(x, {SHIFT}) <> shiftright(_s[i - 1], {SHIFT}))
-        AS _m""", f"array({empties}) AS _e", f"{_probe_table()} AS _p").drop("_s")
+        AS _m""", f"array({empties}) AS _e").drop("_s")
     step = step.selectExpr("*", f"""transform(_m, (x, i) -> if(x <> _e[i], x, xxhash64(i, coalesce({probes},
-        filter(transform(_p[i], j -> nullif(_m[j], _e[j])), y -> y IS NOT NULL)[0])))) AS _d""").drop("_m", "_e", "_p")
+        filter(transform(sequence(0, {BINS - 1}), j -> {every}), y -> y IS NOT NULL)[0])))) AS _d""").drop("_m", "_e")
     packed = ", ".join("|".join(f"shiftleft(_d[{16 * k + j}] & 15, {4 * (15 - j)})" for j in range(16)) for k in range(BINS // 16))
     return step.selectExpr(*(f"`{c}`" for c in kept), f"array({packed}) AS `{name}`")
 
