@@ -81,7 +81,7 @@ def _clusters(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def train_language_model(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 1500,
-                         reject_quantile: float = 0.0, reject_margin: float = 0.5) -> LanguageModel:
+                         reject_quantile: float = 0.0, reject_margin: float = 0.25) -> LanguageModel:
     """Fit centroids on labelled texts (columns ``doc_id, text, lang``).
 
     Inverse document frequencies count every labelled text.  The clusters of a
