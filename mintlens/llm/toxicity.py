@@ -66,7 +66,13 @@ def _fit(indices: np.ndarray, starts: np.ndarray, labels: np.ndarray, ratios: np
     row = np.repeat(np.arange(len(labels)), sizes)
     # Clean texts weigh three times as much in all: a false alarm costs a document.
     balance = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 1.5 / max((1 - labels).sum(), 1))
-    step = 4 / (np.bincount(row, values ** 2, minlength=len(labels)).max() + 1)
+    direction, curvature = np.abs(ratios), 1.0
+    for _ in range(20):  # largest curvature of the loss, by power iteration
+        direction = direction / max(np.linalg.norm(direction), 1e-12)
+        along = balance / 4 * np.bincount(row, values * direction[indices], minlength=len(labels))
+        direction = np.bincount(indices, values * along[row], minlength=len(ratios))
+        curvature = np.linalg.norm(direction)
+    step = 1 / (1.1 * curvature + penalty + 0.5)
     weights = ahead = np.zeros(len(ratios))
     bias = ahead_bias = 0.0
     for t in range(rounds):
@@ -87,12 +93,13 @@ def _sample(rows: DataFrame, size: int, totals: dict[int, int]) -> DataFrame:
 
 
 def train_toxicity_model(labelled: DataFrame, ratio_rows: int = 100_000, linear_rows: int = 20_000,
-                         least_deviations: float = 3.0, penalty: float = 1e-5, rounds: int = 200) -> ToxicityModel:
+                         least_deviations: float = 3.0, least_ratio: float = 1.0, penalty: float = 1e-5,
+                         rounds: int = 200) -> ToxicityModel:
     """Fit on labelled texts (columns ``doc_id, text, toxic``).
 
     Naive Bayes log-count ratios come from about ``ratio_rows`` labelled texts
-    and the linear weights over them from about ``linear_rows``.  Features whose ratio lies within
-    ``least_deviations`` standard errors of zero are left out.  Null labels are
+    and the linear weights over them from about ``linear_rows``.  Features whose ratio is under
+    ``least_ratio`` or within ``least_deviations`` standard errors of zero are left out.  Null labels are
     ignored; if a class is missing, every text scores as the other one.
     """
     rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
@@ -101,25 +108,22 @@ def train_toxicity_model(labelled: DataFrame, ratio_rows: int = 100_000, linear_
         return ToxicityModel(np.zeros(FEATURES), np.zeros(FEATURES, bool), 5.0 if totals[1] else -5.0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros((2, FEATURES), np.int64), np.zeros(2, np.int64)
+        seen = np.zeros((2, FEATURES), np.int64)
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 seen[toxic, ngram_features(text.as_py())] += 1
-                total[toxic] += 1
         used = np.flatnonzero(seen.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(used, FEATURES)), *(pa.array(np.append(seen[c, used], total[c])) for c in (0, 1))],
-            ["feature", "clean", "toxic"])
-
-    counted = _sample(rows, ratio_rows, totals).select("text", "toxic").mapInArrow(
-        count, "feature long, clean long, toxic long").groupBy("feature").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas().set_index("feature")
-    clean_total, toxic_total = counted.loc[FEATURES] + 2
-    counted = counted.drop(FEATURES) + 1
-    ratio = np.log(counted["toxic"] / toxic_total) - np.log(counted["clean"] / clean_total)
-    ratio = ratio[ratio.abs() > least_deviations * np.sqrt(1 / counted["toxic"] + 1 / counted["clean"])]
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(seen[c, used]) for c in (0, 1))], ["feature", "clean", "toxic"])
+
+    sample = _sample(rows, ratio_rows, totals)
+    sizes = {0: 0, 1: 0} | {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    counted = sample.select("text", "toxic").mapInArrow(count, "feature long, clean long, toxic long").groupBy("feature").agg(
+        (F.sum("clean") + 1).alias("clean"), (F.sum("toxic") + 1).alias("toxic"))
+    ratio = F.log(F.col("toxic") / (sizes[1] + 2)) - F.log(F.col("clean") / (sizes[0] + 2))
+    told = counted.select("feature", ratio.alias("ratio"), F.sqrt(1 / F.col("toxic") + 1 / F.col("clean")).alias("error")).where(
+        F.abs("ratio") > F.greatest(F.lit(least_ratio), least_deviations * F.col("error"))).select("feature", "ratio").toPandas()
     ratios = np.zeros(FEATURES)
-    ratios[ratio.index] = ratio
+    ratios[told["feature"]] = told["ratio"]
     used = ratios != 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
