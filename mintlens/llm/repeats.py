@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LENGTH = 100
 PIECE = 24
@@ -230,7 +231,7 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes and anchor of every open run."""
     for batch in batches:
         rows = []
-        for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+        for doc, text, runs in zip(batch["doc_id"].to_pylist(), batch["data"], batch["runs"].to_pylist()):
             text = text.as_py()
             rows += [(doc, r["first"], r["n"], text[r["first"]:r["first"] + r["n"] + LENGTH - 1]) for r in runs
                      if r["open"] and r["first"] + r["n"] + LENGTH - 1 <= len(text)]
@@ -264,15 +265,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id, text`` (null: empty).  A string starts earlier if it does so in a
     document with a smaller doc_id or before in the same one; null ids come
-    first.  Rows that repeat a doc_id count as one document.  Returns ``doc_id, data,
-    spans``, spans being ``{first, n}`` for strings that begin at n places in a row.
+    first.  Rows that repeat a doc_id count as one document.  Returns ``doc_id, data, rest,
+    spans``: ``rest`` holds all columns but the text, and spans are ``{first, n}`` for
+    strings that begin at n places in a row.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))).alias("doc_id"),
-                         F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+                         F.coalesce("text", F.lit("")).cast("binary").alias("data"),
+                         F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("rest"))
     texts = source.repartition(parts, "doc_id")
-    runs = source.mapInArrow(_find_runs, "anchor long, content long, doc_id long, run long").repartition(
+    runs = source.select("doc_id", "data").mapInArrow(_find_runs, "anchor long, content long, doc_id long, run long").repartition(
         parts, "anchor").sortWithinPartitions("anchor", "content", "doc_id", "run").mapInArrow(
         _compare_runs, "doc_id long, first long, n long, open boolean")
     by_doc = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "open")).alias("runs"))
@@ -299,7 +302,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for data, spans in zip(batch.column(1), batch.column(2).to_pylist()):
+            for data, spans in zip(batch["data"], batch["spans"].to_pylist()):
                 data = data.as_py()
                 merged = merge_spans(spans, len(data))
                 kept, at = hashlib.sha256(), 0
@@ -310,12 +313,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((len(data), sum(e - b for b, e in merged), len(merged), kept.hexdigest()))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()]))],
+                [batch["rest"].field("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()]))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return repeated_spans(docs).mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumn(
-        "doc_id", F.nullif("doc_id", F.lit(-(1 << 62))))
+    return repeated_spans(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
+        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def trim_repeats(docs: DataFrame) -> DataFrame:
@@ -332,15 +334,15 @@ def trim_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for data, spans in zip(batch.column(1), batch.column(2).to_pylist()):
+            for data, spans in zip(batch["data"], batch["spans"].to_pylist()):
                 data, kept, at = data.as_py(), [], 0
                 for begin, end in merge_spans(spans, len(data)):
                     kept.append(data[at:starts(data, begin)])
                     at = starts(data, end)
                 texts.append(b"".join([*kept, data[at:]]).decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["_id", "_text"])
+            yield pa.RecordBatch.from_arrays([batch["rest"], pa.array(texts, pa.string())], ["rest", "text"])
 
-    trimmed = repeated_spans(docs).mapInArrow(run, "_id long, _text string")
-    rest = docs.drop("text").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))))
-    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return rest.join(trimmed, "_id").select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns])
+    spans = repeated_spans(docs)
+    trimmed = spans.mapInArrow(run, T.StructType([spans.schema["rest"], T.StructField("text", T.StringType())]))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return trimmed.select(*[new[c].alias(c) if c in new else F.col(f"rest.`{c}`") for c in docs.columns])
