@@ -120,6 +120,25 @@ def extraction_status(listing: DataFrame, history: DataFrame,
                       F.when(rows >= min_rows, "processed").otherwise("failed").alias("status"))
 
 
+def task_summary(outcomes: DataFrame) -> DataFrame:
+    """Per run: tasks by the status of their latest attempt, and coins by the states of their tasks.
+
+    A coin is ok if all its tasks are; it counts as insufficient or error (or
+    both) if any task ended so.
+    """
+    known = outcomes.where(F.col("status").isin("ok", "insufficient", "error"))
+    # Of attempts at the same time, ok wins over insufficient over error.
+    order = F.when(F.col("status") == "ok", 2).when(F.col("status") == "insufficient", 1).otherwise(0)
+    tasks = known.groupBy("listing_run", "coin_id", "frequency").agg(
+        F.max_by("status", F.struct("attempted_at", order)).alias("state"))
+    states = ["ok", "insufficient", "error"]
+    coins = tasks.groupBy("listing_run", "coin_id").agg(*[F.count_if(F.col("state") == s).alias(s) for s in states])
+    return coins.groupBy("listing_run").agg(
+        *[F.sum(s).cast("long").alias(f"tasks_{s}") for s in states],
+        F.count_if((F.col("insufficient") == 0) & (F.col("error") == 0)).alias("coins_ok"),
+        *[F.count_if(F.col(s) > 0).alias(f"coins_{s}") for s in states[1:]])
+
+
 def ingest_report(outcomes: DataFrame) -> DataFrame:
     """Per run: task counts by status and coin counts by best status."""
     s = F.col("status")
@@ -149,8 +168,12 @@ def failed_ids(outcomes: DataFrame) -> DataFrame:
 
 
 def chart_series(replies: DataFrame) -> DataFrame:
-    """One row per point of each array of every successful chart reply."""
-    ok = replies.where(F.col("status") == 200).select(
+    """One row per point of each array of every successful chart reply.
+
+    A reply that landed more than once counts once.
+    """
+    ok = replies.where(F.col("status") == 200).groupBy("coin_id", "frequency", "observed_at").agg(
+        F.min("body").alias("body")).select(
         "coin_id", "frequency", "observed_at", F.from_json("body", CHART_BODY).alias("b"))
     arrays = F.array(*[F.struct(F.lit(a).alias("series"), F.col(f"b.{a}").alias("pts"))
                        for a in CHART_ARRAYS])
@@ -170,16 +193,15 @@ def align_history(replies: DataFrame) -> DataFrame:
 
     Inner on all three; a time repeated in each array multiplies.
     """
-    pts = chart_series(replies)
     reply = ["coin_id", "frequency", "observed_at", "timestamp"]
-
-    def side(series: str, name: str) -> DataFrame:
-        return pts.where(F.col("series") == series).select(*reply, F.col("value").alias(name))
-
-    return (side("prices", "price")
-            .join(side("market_caps", "market_cap"), reply)
-            .join(side("total_volumes", "volume"), reply)
-            .select(*reply, "price", "market_cap", "volume"))
+    names = {"prices": "price", "market_caps": "market_cap", "total_volumes": "volume"}
+    # A struct keeps null values in the lists; times without a match in each array drop out.
+    aligned = chart_series(replies).where(F.col("timestamp").isNotNull()).groupBy(*reply).agg(*[
+        F.collect_list(F.when(F.col("series") == series, F.struct("value"))).alias(name)
+        for series, name in names.items()])
+    for name in names.values():
+        aligned = aligned.withColumn(name, F.explode(name))
+    return aligned.select(*reply, *[F.col(f"{name}.value").alias(name) for name in names.values()])
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -196,8 +218,10 @@ def history_from_replies(replies: DataFrame, min_rows: int = 3) -> tuple[DataFra
     Returns ``(stored, too_short)``: points of series with at least
     ``min_rows`` aligned rows, and one row per shorter series with its count.
     """
-    aligned = align_history(latest_replies(replies))
-    counts = aligned.groupBy("coin_id", "frequency").agg(F.count(F.lit(1)).alias("rows"))
+    latest = latest_replies(replies)
+    aligned = align_history(latest)
+    found = aligned.groupBy("coin_id", "frequency").agg(F.count(F.lit(1)).alias("rows"))
+    counts = latest.select("coin_id", "frequency").join(found, ["coin_id", "frequency"], "left").fillna(0, "rows")
     keep = counts.where(F.col("rows") >= min_rows).select("coin_id", "frequency")
     stored = aligned.join(keep, ["coin_id", "frequency"], "left_semi").select(
         "coin_id", "frequency", "timestamp", "price", "market_cap", "volume")

@@ -101,3 +101,8 @@ def frequency_lookback(spark: SparkSession, folder: str, frequency: str = "daily
                        as_of: dt.datetime = dt.datetime(2026, 12, 31,
                                                         tzinfo=dt.timezone.utc)) -> DataFrame:
     return ingest.frequency_lookback(_history(spark, folder), frequency, as_of)
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How each collector run ended after its retries, by task and by coin."""
+    return ingest.task_summary(read_table(spark, folder, "ingest_outcomes"))
