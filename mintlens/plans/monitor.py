@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import chain, monitor
 from ..session import materialize, scratch_path
-from ..sinks.tables import append_new_keys, write_table
+from ..sinks.tables import append_new_keys, table_exists, write_table
 from ..sources.tables import read_table
 
 AS_OF = monitor.DEFAULT_AS_OF
@@ -75,22 +75,28 @@ def token_registry_job(spark: SparkSession, folder: str, output: str | None = No
     the registry table (first write per mint wins)."""
     rows = registry(spark, folder)
     path = output or scratch_path(spark, "token_registry")
+    if output and table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        unseen = rows.drop("id").join(stored.select("mint"), "mint", "left_anti")
+        last = stored.agg(F.max("id")).first()[0] or 0
+        rows = materialize(monitor.sequence_ids(unseen, ["created_at", "mint"], F.to_date("created_at"), last + 1).select(
+            rows.columns))
     return append_new_keys(spark, rows, path, ["mint"])
 
 
 def register_tokens(spark: SparkSession, folder: str, cut: dt.datetime = REGISTRY_CUT,
                     output: str | None = None) -> DataFrame:
     """Build a registry from records before ``cut``, then merge later records:
-    unseen mints are inserted with the next ids; a rerun changes nothing."""
-    records = monitor.token_records(chain.token_launches(read_table(spark, folder, "chain_txs")))
+    unseen mints are inserted with the next ids; stored rows never change."""
+    records = materialize(monitor.token_records(chain.token_launches(read_table(spark, folder, "chain_txs"))))
     cut_ts = F.lit(cut).cast("timestamp")
     path = output or scratch_path(spark, "registry")
-    existing = monitor.new_registry_rows(None, records.where(F.col("created_at") < cut_ts))
-    write_table(spark, existing, "registry", path)
-    for _ in range(2):  # the second merge is a replay and must insert nothing
-        current = spark.read.parquet(path)
-        fresh = monitor.new_registry_rows(current, records.where(F.col("created_at") >= cut_ts))
-        fresh.write.mode("append").parquet(path)
+    if not table_exists(spark, path):
+        existing = monitor.new_registry_rows(None, records.where(F.col("created_at") < cut_ts))
+        write_table(spark, existing, "registry", path)
+        records = records.where(F.col("created_at") >= cut_ts)
+    fresh = materialize(monitor.new_registry_rows(spark.read.parquet(path), records))
+    fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -37,6 +37,17 @@ def write_id_list(spark: SparkSession, ids: DataFrame, column: str, name: str,
     return target
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is stored at ``path``; other errors than a missing one are raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str,
                     key: list[str]) -> DataFrame:
     """Append rows whose key is not yet in the Parquet table at ``path``.
@@ -45,11 +56,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str,
     same rows changes nothing.  Returns the table after the append.
     """
     fresh = rows.dropDuplicates(key)
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
-    if existing is not None:
-        fresh = fresh.join(existing.select(*key), key, "left_anti")
+    if table_exists(spark, path):
+        fresh = fresh.join(spark.read.parquet(path).select(*key), key, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
