@@ -214,8 +214,8 @@ def transaction_summary(txs: DataFrame) -> DataFrame:
     summary = txs.select(
         "signature", "slot", "observed_at", F.col("err").isNull().alias("success"),
         F.size("instructions").cast("int").alias("instruction_count"),
-        F.exists(progs, lambda p: p == S.LAUNCH_PROGRAM).alias("has_launch_program"),
-        F.exists(progs, lambda p: p == S.POOL_PROGRAM).alias("has_pool_program"),
+        F.coalesce(F.exists(progs, lambda p: p == S.LAUNCH_PROGRAM), F.lit(False)).alias("has_launch_program"),
+        F.coalesce(F.exists(progs, lambda p: p == S.POOL_PROGRAM), F.lit(False)).alias("has_pool_program"),
         size.cast("long").alias("size_bytes"),
     )
     return earliest_copy(summary).select(*cols)

@@ -73,6 +73,11 @@ def launch_table(spark: SparkSession, folder: str) -> DataFrame:
         "supply", "decimals")
 
 
+def launch_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply and decimals of every token launch; NULL where the lookup failed."""
+    return launch_table(spark, folder).select("signature", "mint", "timestamp", "supply", "decimals")
+
+
 def launch_discovery_job(spark: SparkSession, folder: str,
                          output: str | None = None) -> DataFrame:
     """Find launches, attach supply and store the launch table."""

@@ -13,6 +13,9 @@ from ..operators import pairs
 from ..session import scratch_path
 from ..sources.tables import read_table
 
+# Fields come back exactly as written: blanks, empty text, line breaks and NULL (a mark that no field holds).
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_SCHEMA = T.StructType(
     [T.StructField("capture_id", T.LongType()), T.StructField("priority", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in pairs.PAIR_FIELDS])
@@ -36,8 +39,16 @@ def pair_capture_job(spark: SparkSession, folder: str, output: str | None = None
     rows = pairs.first_usable_source(_captures(spark, folder))
     out = rows.orderBy("capture_id", "position").select(*CSV_SCHEMA.fieldNames())
     path = output or scratch_path(spark, "new_pairs_csv")
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-    return spark.read.schema(CSV_SCHEMA).option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(CSV_SCHEMA).options(multiLine=True, **CSV_OPTIONS).csv(path)
+
+
+def first_available_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair rows of each capture's first source, by priority, that gave any."""
+    captures = _captures(spark, folder)
+    names = captures.where("status = 200").groupBy("capture_id", "priority").agg(F.min("source").alias("source"))
+    return pairs.first_usable_source(captures).join(names, ["capture_id", "priority"]).select(
+        "capture_id", "source", "priority", "position", "pair_name", "price", "price_change", "liquidity", "volume")
 
 
 def new_pairs_screen(spark: SparkSession, folder: str, min_liquidity: float = 1000.0,
