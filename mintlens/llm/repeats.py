@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ LENGTH = 100
 PIECE = 24
 SEGMENT = 1 << 22  # bytes of a text handled at a time
 COVERED = 128  # flag beside the number of strings in a run
+TEXT_BITS = 40  # of a place in a text
 GROUP_RUNS = 20_000  # runs with one anchor that a task compares at once
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -227,15 +229,27 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield settle(kept)
 
 
+def _listed(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, pa.StructArray]:
+    """Entries of a column of lists, and the row that each stands in."""
+    lists = batch[name]
+    return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.values
+
+
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes and anchor of every open run."""
     for batch in batches:
-        rows = []
-        for doc, text, runs in zip(batch["doc_id"].to_pylist(), batch["data"], batch["runs"].to_pylist()):
-            text = text.as_py()
-            rows += [(doc, r["first"], r["n"], text[r["first"]:r["first"] + r["n"] + LENGTH - 1]) for r in runs
-                     if r["open"] and r["first"] + r["n"] + LENGTH - 1 <= len(text)]
-        doc, first, n, data = zip(*rows) if rows else ([], [], [], [])
+        row, runs = _listed(batch, "runs")
+        first, n = (runs.field(c).to_numpy() for c in ("first", "n"))
+        end = first + n + LENGTH - 1
+        # Of rows that repeat a doc_id, only those that hold the run give it.
+        chosen = runs.field("open").to_numpy(zero_copy_only=False) & (end <= pc.binary_length(batch["data"]).to_numpy()[row])
+        row, first, n, end = (c[chosen] for c in (row, first, n, end))
+        doc = batch["doc_id"].to_numpy()[row]
+        data, last, text = [], None, b""
+        for at, begin, stop in zip(row.tolist(), first.tolist(), end.tolist()):
+            if at != last:
+                last, text = at, batch["data"][at].as_py()
+            data.append(text[begin:stop])
         # All strings of a run have its anchor, so the first string gives it.
         heads = np.frombuffer(b"".join(d[:LENGTH] for d in data), np.uint8).reshape(-1, LENGTH)
         anchor = np.zeros(len(heads), np.int64)
@@ -245,19 +259,26 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = pieces[inside]
             anchor = pieces[np.arange(len(heads)), np.argmin(pieces >> U64(24), axis=1)].view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor), pa.array(doc, pa.int64()), pa.array(first, pa.int64()), pa.array(n, pa.int64()),
-             pa.array(data, pa.binary())], ["anchor", "doc_id", "first", "n", "bytes"])
-
-
-def merge_spans(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
-    """Maximal byte ranges covered by strings that begin at ``first .. first + n - 1``."""
-    merged: list[tuple[int, int]] = []
-    for begin, end in sorted((s["first"], min(size, s["first"] + s["n"] + LENGTH - 1)) for s in spans or ()):
-        if merged and begin <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((begin, end))
-    return merged
+            [pa.array(anchor), pa.array(doc), pa.array(first), pa.array(n), pa.array(data, pa.binary())], ["anchor", "doc_id", "first", "n", "bytes"])
+
+
+def merged_spans(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, int]]]]:
+    """Every text of a batch with its maximal byte ranges covered by repeated strings."""
+    row, spans = _listed(batch, "spans")
+    first, n = (spans.field(c).to_numpy() for c in ("first", "n"))
+    # A span beyond the text belongs to another row with the same doc_id.
+    fits = first + n + LENGTH - 1 <= pc.binary_length(batch["data"]).to_numpy()[row]
+    # Places count on from text to text, so one pass merges the ranges of all.
+    begin = ((row << TEXT_BITS) + first)[fits]
+    end = begin + n[fits] + LENGTH - 1
+    order = np.argsort(begin, kind="stable")
+    begin, reach = begin[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.append(True, begin[1:] > reach[:-1])[:len(begin)])
+    begin, end = begin[new], reach[np.append(new[1:], len(reach))[:len(new)] - 1]
+    edges = np.searchsorted(begin >> TEXT_BITS, np.arange(len(batch) + 1))
+    inside = (1 << TEXT_BITS) - 1
+    for data, a, b in zip(batch["data"], edges, edges[1:]):
+        yield data.as_py(), list(zip((begin[a:b] & inside).tolist(), (end[a:b] & inside).tolist()))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -302,9 +323,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for data, spans in zip(batch["data"], batch["spans"].to_pylist()):
-                data = data.as_py()
-                merged = merge_spans(spans, len(data))
+            for data, merged in merged_spans(batch):
                 kept, at = hashlib.sha256(), 0
                 for begin, end in merged:
                     kept.update(data[at:begin])
@@ -334,9 +353,9 @@ def trim_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for data, spans in zip(batch["data"], batch["spans"].to_pylist()):
-                data, kept, at = data.as_py(), [], 0
-                for begin, end in merge_spans(spans, len(data)):
+            for data, merged in merged_spans(batch):
+                kept, at = [], 0
+                for begin, end in merged:
                     kept.append(data[at:starts(data, begin)])
                     at = starts(data, end)
                 texts.append(b"".join([*kept, data[at:]]).decode("utf-8", "replace"))

@@ -92,6 +92,11 @@ def test_trimmed_texts_keep_columns_and_characters(docs):
     assert rows[27].text.startswith("Ünicode") and rows[27].text.endswith("ß") and rows[27].n_chars == len(rows[27].text)
 
 
+def test_short_text_stays_whole_beside_a_longer_one_of_the_same_id(spark):
+    rows = spark.createDataFrame([(1, prose(8, 60)), (2, prose(8, 60)), (2, "short")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in repeats.trim_repeats(rows).collect()) == [(1, prose(8, 60)), (2, ""), (2, "short")]
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
