@@ -115,10 +115,14 @@ def train_language_model(labelled: DataFrame, clusters: int = 4, rows_per_langua
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        counts = [c for c in map(ngram_counts, group["text"]) if c is not None]
+        counts = [c.astype(np.float32) for c in map(ngram_counts, group["text"]) if c is not None]
         if not counts:
             return pd.DataFrame({"lang": [], "centroid": [], "floor": []})
-        unit = _unit(np.sqrt(np.array(counts)) * weights)
+        unit = np.array(counts)
+        counts.clear()
+        np.sqrt(unit, out=unit)
+        unit *= weights.astype(np.float32)
+        unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
         centroids = _clusters(unit, clusters)
         floor = np.quantile((unit @ centroids.T).max(axis=1), reject_quantile)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centroids), "floor": floor})
