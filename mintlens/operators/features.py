@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import (NAN_SQL, finite_or_zero_sql, ieee_div_sql, ieee_ln_sql,
                                  nan_if_null_sql)
-from .series import DEFAULT_CHUNK_ROWS, SERIES_KEY, sequence_series
+from .series import (DEFAULT_CHUNK_ROWS, SERIES_KEY, distinct_points, order_key, sequence_head,
+                     sequence_series)
 
 EPS = 1e-9
 HORIZONS = (30, 90, 180, 365)
@@ -183,12 +184,19 @@ def summarize_series(history: DataFrame, *, metrics: bool = False,
     """One row per series with the requested feature sets, ``n`` (row count)
     and ``first_price``.
 
+    Without ``metrics`` only the rows that the longest scope needs are read, and
+    ``n`` counts no further than that.
+
     One ordering pass and one aggregation compute every requested set; the
     final values are derived in two narrow projections (ratios, then clean-up)
     so that every expression refers to materialised columns.
     """
     key = list(key)
-    rows = _row_columns(sequence_series(history, key, chunk_rows), key)
+    if metrics:
+        points = sequence_series(history, key, chunk_rows)
+    else:
+        points = sequence_head(history, max(early_days or 1, raw_days or 1, *horizons, 1), key)
+    rows = _row_columns(points, key)
     aggs: dict[str, str] = {"_n": "count(1)"}
     aggs.update(_first_aggs())
     ratios: dict[str, str] = {}
@@ -232,6 +240,16 @@ def series_metrics(history: DataFrame, key: Sequence[str] = SERIES_KEY,
     return out.select(*key, "return", "volatility", "max_drawdown", "n")
 
 
+def series_returns(history: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Total return (as in :func:`series_metrics`) and ``n`` of each series, without sorting it."""
+    order = order_key(history)
+    price = F.expr(nan_if_null_sql("price"))
+    ends = distinct_points(history).groupBy(*key).agg(
+        F.min_by(price, order).alias("_first"), F.max_by(price, order).alias("_last"),
+        F.count(F.lit(1)).alias("n"))
+    return ends.select(*key, F.expr(ieee_div_sql("_last - _first", "_first")).alias("return"), "n")
+
+
 def series_metrics_guarded(history: DataFrame, key: Sequence[str] = SERIES_KEY,
                            chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Series metrics without series of under 2 points or a first price of 0."""
@@ -242,29 +260,24 @@ def series_metrics_guarded(history: DataFrame, key: Sequence[str] = SERIES_KEY,
 
 
 def early_features(history: DataFrame, early_days: int = 3, eps: float = EPS,
-                   key: Sequence[str] = SERIES_KEY,
-                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                   key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Seven cleaned features over the first ``early_days`` points."""
-    out = summarize_series(history, early_days=early_days, eps=eps, key=key,
-                           chunk_rows=chunk_rows)
+    out = summarize_series(history, early_days=early_days, eps=eps, key=key)
     return out.where(F.col("n") >= early_days).select(*key, *EARLY_COLUMNS)
 
 
 def early_features_raw(history: DataFrame, days: int = 3,
-                       key: Sequence[str] = SERIES_KEY,
-                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                       key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Five early features with IEEE arithmetic and no clean-up."""
-    out = summarize_series(history, raw_days=days, key=key, chunk_rows=chunk_rows)
+    out = summarize_series(history, raw_days=days, key=key)
     return out.where(F.col("n") >= days).select(*key, *RAW_EARLY_COLUMNS)
 
 
 def horizon_features(history: DataFrame, horizons: Sequence[int] = HORIZONS,
                      eps: float = EPS, min_rows: int = 3,
-                     key: Sequence[str] = SERIES_KEY,
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                     key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Six cleaned features per horizon; NULL where the series is shorter."""
-    out = summarize_series(history, horizons=horizons, eps=eps, key=key,
-                           chunk_rows=chunk_rows)
+    out = summarize_series(history, horizons=horizons, eps=eps, key=key)
     return out.where(F.col("n") >= min_rows).select(*key, *horizon_names(horizons))
 
 

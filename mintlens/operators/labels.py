@@ -7,8 +7,8 @@ above every number, and take the value at 0-based index
 :func:`nearest_rank_values` computes this exactly without a global sort or an
 unpartitioned window.  A quantile sketch (``percentile_approx``, rank error at
 most ``n / accuracy``) brackets each target index with a band of about 2% of
-the ranks; one pass counts the values below each band, and only the distinct
-values inside a band are ranked.  Small inputs use the whole range as band.
+the ranks, and two ranks more on each side; one pass counts the values below each
+band, and only the distinct values inside a band are ranked.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ..functions.numeric import pos_inf
 
 SKETCH_ACCURACY = 10_000
 BAND_HALF_WIDTH = 0.01
-SMALL_INPUT = 2_000
+BAND_RANKS = 2
 
 TOP = "top_performer"
 WORST = "worst_performer"
@@ -48,16 +48,11 @@ def nearest_rank_values(values: DataFrame, column: str,
     # NaN ranks above +inf in Spark's order; the sketch sees it as +inf.
     sketch_v = F.when(F.isnan(v), pos_inf()).otherwise(v)
     names = list(quantiles)
-    probs: list[float] = []
-    for q in quantiles.values():
-        probs += [max(0.0, q - BAND_HALF_WIDTH), min(1.0, q + BAND_HALF_WIDTH)]
-    stats = vals.agg(F.count(F.lit(1)).alias("n"),
-                     F.percentile_approx(sketch_v, probs, SKETCH_ACCURACY).alias("pa")).first()
-    n = int(stats["n"])
-    small = n < SMALL_INPUT
-    lo = {nm: float("-inf") if small else float(stats["pa"][2 * i]) for i, nm in enumerate(names)}
-    hi = {nm: float("inf") if small else float(stats["pa"][2 * i + 1])
-          for i, nm in enumerate(names)}
+    n = vals.count()
+    half = BAND_HALF_WIDTH + BAND_RANKS / max(n, 1)
+    probs = [p for q in quantiles.values() for p in (max(0.0, q - half), min(1.0, q + half))]
+    edges = vals.agg(F.percentile_approx(sketch_v, probs, SKETCH_ACCURACY)).first()[0] or [0.0] * len(probs)
+    lo, hi = (dict(zip(names, map(float, edges[i::2]))) for i in (0, 1))
     k = {nm: _rank_index(n, q) for nm, q in quantiles.items()}
 
     def in_band(nm: str) -> Column:

@@ -11,10 +11,12 @@ total and results do not depend on partitioning.
 
 Scale.  A single series can hold a large share of all rows (overlapping
 refetches of one minute series).  A plain ``Window.partitionBy(series)`` would
-put all of it in one task, so :func:`sequence_series` splits each series into
-time chunks of bounded expected size, orders rows inside a chunk with a window
-over ``(series, chunk)``, and stitches chunks together with a small per-chunk
-summary (row offsets, last price, running peak).  Results are exact.
+put all of it in one task, so :func:`sequence_series` cuts each long series into
+stretches of time with about equally many rows, orders rows inside a chunk with a
+window over ``(series, chunk)``, and stitches chunks together with a small
+per-chunk summary (row offsets, last price, running peak).  Results are exact.
+Whoever needs only the start of each series uses :func:`sequence_head`, which
+drops all later rows before the shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SERIES_KEY = ("coin_id", "frequency")
 
 # Rows per ordering chunk that a single task sorts at most (on average).
 DEFAULT_CHUNK_ROWS = 1_000_000
+# Chunks begin at whole minutes.
+BUCKET_MICROS = 60_000_000
 
 
 def series_order(df: DataFrame) -> list[Column]:
@@ -41,14 +45,48 @@ def series_order(df: DataFrame) -> list[Column]:
     return cols
 
 
+def order_key(df: DataFrame) -> Column:
+    """The same order as one value: structs compare field by field with NULL first."""
+    return F.struct(*[c for c in ("timestamp", "price", "market_cap", "volume", "fetched_at")
+                      if c in df.columns])
+
+
 def distinct_points(history: DataFrame) -> DataFrame:
     """Exact repeated rows count once (NaN equals NaN here)."""
     return history.distinct()
 
 
+def _row_chunks(pts: DataFrame, key: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Chunk of every minute of the series with more than ``chunk_rows`` rows.
+
+    A chunk ends once it has ``chunk_rows`` rows, so stray timestamps and gaps
+    do not change its size.
+    """
+    long_series = pts.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > chunk_rows).select(*key)
+    minutes = pts.join(long_series, list(key), "left_semi").groupBy(*key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*key).orderBy("_bucket")) - F.col("_n")
+    return minutes.select(*key, "_bucket", F.floor(before / chunk_rows).alias("_chunk"))
+
+
+def _in_order(rows: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Row number, previous price, peak and bad-price flag within each part."""
+    w = Window.partitionBy(*part).orderBy(*series_order(rows))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows
+            .withColumn("_rn", F.row_number().over(w))
+            .withColumn("_prev_in", F.lag("price").over(w))
+            .withColumn("_peak_in", F.max(nan_if_null(F.col("price"))).over(upto))
+            .withColumn("_bad_in", F.max(_bad_price()).over(upto)))
+
+
+def _bad_price() -> Column:
+    return (F.col("price").isNull() | F.isnan(F.col("price"))).cast("int")
+
+
 def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                    dedupe: bool = True) -> DataFrame:
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add ``position``, ``prev_price``, ``peak`` and ``bad_seen`` to each point.
 
     * ``position``: 1-based row number of the point in series order.
@@ -59,56 +97,27 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
     * ``bad_seen``: whether a NULL or NaN price occurred at positions 1..i.
     """
     key = list(key)
-    pts = history.withColumn("_ts", F.unix_micros(F.col("timestamp")))
-
-    # 1. Extent of every series: one small row per series, from a narrow
-    #    scan with map-side partial aggregation.  Repeats only make the
-    #    count (used to size chunks) slightly larger.
-    extent = pts.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_ts").alias("_t0"),
-        F.max("_ts").alias("_t1"),
-    )
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows)))
-    extent = extent.select(
-        *key, "_t0",
-        (F.floor((F.col("_t1") - F.col("_t0")) / n_chunks) + 1).alias("_width"))
-
-    # 2. One shuffle by (series, chunk); de-duplication and ordering both
-    #    run on that partitioning, with bounded work per task.
-    #    The chunk is never NULL, so both uses of ``rows`` below plan the
-    #    same exchange and Spark shuffles the history once.
-    chunk = F.coalesce(F.floor((F.col("_ts") - F.col("_t0")) / F.col("_width")), F.lit(0))
-    rows = pts.join(extent, key).withColumn("_chunk", chunk.cast("long"))
-    rows = rows.repartition(*key, "_chunk")
-    if dedupe:
-        rows = rows.distinct()
-    price_nan = nan_if_null(F.col("price"))
-    bad = (F.col("price").isNull() | F.isnan(F.col("price"))).cast("int")
-
-    # 3. Per-chunk summary straight from the de-duplicated rows (no sort):
+    pts = history.withColumn("_bucket", F.floor(F.unix_micros("timestamp") / BUCKET_MICROS))
+
+    # 1. One shuffle by (series, chunk); de-duplication and ordering both run
+    #    on that partitioning, with bounded work per task.  The chunk is never
+    #    NULL, so both uses of ``rows`` below plan the same exchange and Spark
+    #    shuffles the history once.
+    rows = pts.join(_row_chunks(pts, key, chunk_rows), [*key, "_bucket"], "left").select(
+        *history.columns, F.coalesce("_chunk", F.lit(0)).cast("long").alias("_chunk"))
+    rows = rows.repartition(*key, "_chunk").distinct()
+
+    # 2. Per-chunk summary straight from the de-duplicated rows (no sort):
     #    row count, price of the chunk's last row in series order, peak and
-    #    whether a bad price occurred.  The order struct compares field by
-    #    field with NULL first, as the window order does.
-    last_key = F.struct(*[c for c in ("timestamp", "price", "market_cap", "volume", "fetched_at")
-                          if c in pts.columns])
+    #    whether a bad price occurred.
     chunks = rows.groupBy(*key, "_chunk").agg(
         F.count(F.lit(1)).alias("_cnt"),
-        F.max_by("price", last_key).alias("_last"),
-        F.max(price_nan).alias("_cpeak"),
-        F.max(bad).alias("_cbad"),
+        F.max_by("price", order_key(history)).alias("_last"),
+        F.max(nan_if_null(F.col("price"))).alias("_cpeak"),
+        F.max(_bad_price()).alias("_cbad"),
     )
 
-    # 4. Order rows inside each chunk.
-    w = Window.partitionBy(*key, "_chunk").orderBy(*series_order(pts))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (rows
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("_prev_in", F.lag("price").over(w))
-            .withColumn("_peak_in", F.max(price_nan).over(upto))
-            .withColumn("_bad_in", F.max(bad).over(upto)))
-
-    # 5. Stitch chunks: offsets, previous chunk's last price, prior peak.
+    # 3. Stitch chunks: offsets, previous chunk's last price, prior peak.
     wc = Window.partitionBy(*key).orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
@@ -119,7 +128,7 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
         F.coalesce(F.max("_cbad").over(before), F.lit(0)).alias("_prior_bad"),
     )
 
-    out = rows.join(chunks, [*key, "_chunk"])
+    out = _in_order(rows, [*key, "_chunk"]).join(chunks, [*key, "_chunk"])
     return out.select(
         *history.columns,
         (F.col("_offset") + F.col("_rn")).cast("int").alias("position"),
@@ -130,6 +139,19 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
     )
 
 
+def sequence_head(history: DataFrame, n: int, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """The first ``n`` points of every series, with the columns of :func:`sequence_series`.
+
+    Exact repeats share a rank, so the filter keeps ``n`` distinct points; Spark
+    applies it before the shuffle as well (for ``n`` up to 1,000).
+    """
+    rank = F.dense_rank().over(Window.partitionBy(*key).orderBy(*series_order(history)))
+    head = history.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank").distinct()
+    return _in_order(head, key).select(
+        *history.columns, F.col("_rn").alias("position"), F.col("_prev_in").alias("prev_price"),
+        F.col("_peak_in").alias("peak"), (F.col("_bad_in") > 0).alias("bad_seen"))
+
+
 def step_returns(history: DataFrame, key: Sequence[str] = SERIES_KEY,
                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Log and simple return between consecutive points (positions >= 2).
@@ -167,13 +189,10 @@ def drawdown_column() -> Column:
         ieee_div(nan_if_null(F.col("price")) - peak, peak))
 
 
-def series_head(history: DataFrame, n: int = 3, key: Sequence[str] = SERIES_KEY,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def series_head(history: DataFrame, n: int = 3, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """First ``n`` points of every series in series order, with position."""
-    seq = sequence_series(history, key, chunk_rows)
     cols = [c for c in history.columns if c not in key and c != "timestamp"]
-    return seq.where(F.col("position") <= n).select(
-        *key, "position", "timestamp", *cols)
+    return sequence_head(history, n, key).select(*key, "position", "timestamp", *cols)
 
 
 def relevant_series(history: DataFrame, min_rows: int = 3,

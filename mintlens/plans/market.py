@@ -26,7 +26,7 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 def _daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Return of each daily series with at least 3 rows, keyed by symbol."""
     h = _history(spark, folder).where(F.col("frequency") == "daily")
-    m = features.series_metrics(h)
+    m = features.series_returns(h)
     return materialize(m.where(F.col("n") >= MIN_ROWS)
                        .select(F.col("coin_id").alias("symbol"), "return"))
 

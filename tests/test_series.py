@@ -47,9 +47,46 @@ def test_chunking_does_not_change_order(history):
     assert many.exceptAll(one).count() == 0
 
 
+def test_stray_timestamp_leaves_chunks_even(spark):
+    """One point years before the rest does not put the rest in one chunk."""
+    rows = spark.range(10_001).selectExpr(
+        "'c' AS coin_id", "'minute' AS frequency", "CASE WHEN id = 0 THEN timestamp'1990-01-01' "
+        "ELSE timestamp'2026-01-01' + make_interval(0, 0, 0, 0, 0, id) END AS timestamp", "double(id) AS price")
+    minutes = rows.withColumn("_bucket", F.floor(F.unix_micros("timestamp") / series.BUCKET_MICROS))
+    sizes = minutes.join(series._row_chunks(minutes, series.SERIES_KEY, 1000), [*series.SERIES_KEY, "_bucket"]).groupBy(
+        "_chunk").count().collect()
+    assert len(sizes) == 11 and max(r["count"] for r in sizes) <= 1001
+    found = series.sequence_series(rows, chunk_rows=1000).where("position <> price + 1 OR peak <> price")
+    assert found.count() == 0
+
+
+def test_heads_are_cut_before_the_shuffle(history):
+    _, h = history
+    plan = series.series_head(h)._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in plan[exchange:]
+
+
+def test_returns_equal_those_of_the_ordered_series(history):
+    _, h = history
+    found = {(r.coin_id, r.frequency): r for r in features.series_returns(h).collect()}
+    for r in features.series_metrics(h).collect():
+        other = found.pop((r.coin_id, r.frequency))
+        assert other.n == r.n and brute.same(other["return"], r["return"])
+    assert not found
+
+
+@pytest.mark.parametrize("n", [1, 2, 16, 17, 300])
+def test_nearest_rank_on_small_inputs(spark, n):
+    df = spark.range(n).selectExpr("double(id * 7 % 11) AS r")
+    got = labels.nearest_rank_values(df, "r", {"a": 0.9, "b": 0.1}).first()
+    values = [float(i * 7 % 11) for i in range(n)]
+    assert (got.a, got.b, got.n) == (brute.nearest(values, 0.9), brute.nearest(values, 0.1), n)
+
+
 def test_early_features_match(history, expected):
     _, h = history
-    rows = features.early_features(h, chunk_rows=50).collect()
+    rows = features.early_features(h).collect()
     assert len(rows) == sum(1 for v in expected.values() if len(v) >= 3)
     for r in rows:
         w = brute.window_features(expected[(r.coin_id, r.frequency)], 3)
