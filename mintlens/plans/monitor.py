@@ -124,13 +124,10 @@ def tiered_sampling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_price_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Append the tiered samples to the price-history table, skipping keys
-    already stored; the append is replayed once to show it is idempotent."""
-    samples = materialize(tiered_sampling(spark, folder))
-    path = output or scratch_path(spark, "price_history")
-    rows = monitor.price_history_rows(samples)
-    append_new_keys(spark, rows, path, ["token_id", "timestamp"])
-    return append_new_keys(spark, rows, path, ["token_id", "timestamp"])
+    """Append the tiered samples to the price-history table, skipping keys already stored."""
+    rows = monitor.price_history_rows(tiered_sampling(spark, folder))
+    return append_new_keys(spark, rows, output or scratch_path(spark, "price_history"),
+                           ["token_id", "timestamp"], within="timestamp")
 
 
 def bounded_watchlist(spark: SparkSession, folder: str, capacity: int = 30) -> DataFrame:
@@ -150,4 +147,4 @@ def token_monitoring_job(spark: SparkSession, folder: str, capacity: int = 30,
     samples = monitor.tiered_sampling(tokens, polls, until="evicted_at")
     path = output or scratch_path(spark, "price_history")
     return append_new_keys(spark, monitor.price_history_rows(samples), path,
-                           ["token_id", "timestamp"])
+                           ["token_id", "timestamp"], within="timestamp")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str,
@@ -49,14 +50,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str,
-                    key: list[str]) -> DataFrame:
+                    key: list[str], within: str | None = None) -> DataFrame:
     """Append rows whose key is not yet in the Parquet table at ``path``.
 
     Keys already stored are skipped (first write wins), so replaying the
-    same rows changes nothing.  Returns the table after the append.
+    same rows changes nothing.  ``within`` names a key column whose range in the
+    new rows limits what is read of the stored ones, as time does where
+    tables grow by time.  Returns the table after the append.
     """
     fresh = rows.dropDuplicates(key)
     if table_exists(spark, path):
-        fresh = fresh.join(spark.read.parquet(path).select(*key), key, "left_anti")
+        stored = spark.read.parquet(path)
+        if within:
+            fresh = materialize(fresh)
+            low, high = fresh.agg(F.min(within), F.max(within)).first()
+            stored = stored.where(F.col(within).between(F.lit(low), F.lit(high)))
+        fresh = fresh.join(stored.select(*key), key, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
