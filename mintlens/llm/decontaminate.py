@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 BLOCK_ITEMS = 20_000
-COMMON_TIMES = 10
 REMEMBERED = 50_000
 
 
@@ -73,20 +72,6 @@ class ItemIndex:
         hit = self.grams[number] == keys[places]
         return ids, places[hit], number[hit]
 
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Keep as seeds each item's n-grams that are not much more frequent than its middle one.
-
-        The measure is the item's own, so an item copied into very many documents keeps its seeds.
-        """
-        count = documents[np.searchsorted(self.grams, self.keys)]
-        keep = np.zeros(len(count), bool)
-        order = np.argsort(self.item, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            if len(part):
-                keep[part] = count[part] <= COMMON_TIMES * max(1, np.median(count[part]))
-        self.keys, self.item, self.at = self.keys[keep], self.item[keep], self.at[keep]
-        self.grams = np.unique(self.keys)
-
 
 def _passages(index: ItemIndex, text: str | None) -> Iterator[tuple[int, int, np.ndarray]]:
     """Item number, first word and word ids of each stretch that seeds point to."""
@@ -114,6 +99,15 @@ class Matcher:
     def __init__(self, index: ItemIndex, min_score: float):
         self.index, self.min_score = index, min_score
         self.scores: dict[tuple[int, bytes], float] = {}
+        self.present = np.zeros(len(index.vocabulary) + 1, bool)
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The alignment score; 0 if the passage has too few of the item's words to reach ``min_score``."""
+        words = self.index.words[item]
+        self.present[passage] = True
+        common = np.count_nonzero(self.present[words])
+        self.present[passage] = False
+        return alignment_score(words, passage) if common / len(words) >= self.min_score else 0.0
 
     def best(self, text: str | None) -> dict[int, tuple[float, int]]:
         """Score and first word of the best passage for each item that the text holds."""
@@ -123,40 +117,26 @@ class Matcher:
             if key not in self.scores:
                 if len(self.scores) > REMEMBERED:
                     self.scores.clear()
-                self.scores[key] = alignment_score(self.index.words[item], passage)
+                self.scores[key] = self._score(item, passage)
             if self.scores[key] >= self.min_score:
                 found[item] = max(found.get(item, (0.0, 0)), (self.scores[key], first))
         return found
 
 
-def _indexes(docs: DataFrame, benchmark: DataFrame, seed_words: int) -> Iterator[ItemIndex]:
-    """Rare seeds of the benchmark, a block of items at a time."""
+def _indexes(benchmark: DataFrame, seed_words: int) -> Iterator[ItemIndex]:
+    """Seeds of the benchmark, a block of items at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        index = ItemIndex([tuple(r) for r in part.distinct().collect()], seed_words)
-
-        def count(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            seen = np.zeros(len(index.grams), np.int64)
-            for batch in batches:
-                for text in batch.column(0):
-                    seen[index.find(text.as_py())[2]] += 1
-            used = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["gram", "n"])
-
-        documents = np.zeros(len(index.grams), np.int64)
-        for row in docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
-            documents[row.gram] = row.n
-        index.keep_rare(documents)
-        yield index
+        yield ItemIndex([tuple(r) for r in part.distinct().collect()], seed_words)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seed_words: int = 4, min_score: float = 0.7) -> DataFrame:
     """Documents that hold a benchmark item whole or edited.
 
-    ``docs`` needs ``doc_id, text`` and ``benchmark`` needs ``item_id, text``.  Word
-    n-grams of the items that are rare in all documents lead to passages, which are then aligned
+    ``docs`` needs ``doc_id, text`` and ``benchmark`` needs ``item_id, text``.  Every word
+    n-gram of an item, however frequent, leads to passages, which are then aligned
     with the item.  The score is 1 for an exact copy; 0.7 stands for one word in
     five replaced.  Returns ``doc_id, item_id, score, first_word`` (where the
     aligned stretch begins) for the best passage of each pair.  Items are taken
@@ -178,14 +158,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seed_words: int =
 
         return rows.mapInArrow(align, "doc_id long, item_id long, score double, first_word long")
 
-    return reduce(DataFrame.union, map(matches, _indexes(rows, benchmark, seed_words)))
+    return reduce(DataFrame.union, map(matches, _indexes(benchmark, seed_words)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seed_words: int = 4, min_score: float = 0.7) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item (see ``find_contamination``)."""
     text = docs.columns.index("text")
     kept = docs
-    for index in _indexes(docs, benchmark, seed_words):
+    for index in _indexes(benchmark, seed_words):
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             matcher = Matcher(index, min_score)
             for batch in batches:

@@ -175,6 +175,16 @@ def test_benchmark_items_found_whole_and_edited(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
+def test_many_equal_edited_copies_of_a_benchmark_item_are_all_found(spark):
+    item = prose(25, 40)
+    edited = " ".join("changed" if i in (4, 9, 14, 19, 24, 29) else w for i, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(i, f"{prose(40 + i, 30)} {edited} {prose(80 + i, 30)}") for i in range(25)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontaminate.find_contamination(docs, items).collect()
+    assert sorted(r.doc_id for r in found) == list(range(25)) and {r.score for r in found} == {0.775}
+    assert decontaminate.drop_contaminated(docs, items).count() == 0
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     menu = "<div>Read our weekly letter for all the best stories and offers from us today</div>"
     body = [f"<div>{prose(30 + i, 40)}</div>" for i in range(3)]
