@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1 << 12
+BANDS = DIMENSIONS.bit_length()
 UNDETERMINED = "und"
 CHARS_AT_ONCE = 1 << 20
+# Fewest texts that settle a cutoff.
+LEAST_TEXTS = 50
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -38,33 +41,63 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
         for grams in (two, three):
             mixed = grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)
             counts += np.bincount(mixed.astype(np.int64), minlength=DIMENSIONS)
-    return counts
+    return counts if counts.any() else None
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
 
+def _band(counts: np.ndarray) -> int:
+    """How much a text tells: its number of different n-grams as a power of two.
+
+    One word repeated many times tells no more than the word.
+    """
+    return int(np.count_nonzero(counts)).bit_length() - 1
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids (several per language) over weighted n-gram counts."""
+    """Unit centroids (several per language) over weighted n-gram counts.
+
+    ``cutoffs`` holds, for each centroid, the least cosine of a text of each band.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    reject_below: float
+    cutoffs: np.ndarray
 
-    def nearest(self, text: str | None) -> tuple[str, float]:
-        """The language of the nearest centroid and its cosine, 0 to 1."""
+    def identify(self, text: str | None) -> tuple[str, float, bool]:
+        """The language of the nearest centroid, its cosine (0 to 1), and whether that is too low."""
         counts = ngram_counts(text)
         if counts is None or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, True
         cosine = self.centroids @ _unit(np.sqrt(counts) * self.weights)
         best = int(np.argmax(cosine))
-        return self.languages[best], float(np.clip(cosine[best], 0, 1))
+        score = float(np.clip(cosine[best], 0, 1))
+        return self.languages[best], score, bool(score < self.cutoffs[best, _band(counts)])
+
+    def nearest(self, text: str | None) -> tuple[str, float]:
+        """The language of the nearest centroid and its cosine, 0 to 1."""
+        return self.identify(text)[:2]
 
-    def rejects(self, found: tuple[str, float]) -> bool:
-        return found[0] == UNDETERMINED or found[1] < self.reject_below
+
+def _cutoffs(texts: Iterable[str], weights: np.ndarray, centroids: np.ndarray, quantile: float) -> np.ndarray:
+    """The given quantile, for each band, of the cosines of texts and of their beginnings.
+
+    Beginnings of 4, 8, 16... characters stand for short texts.  A band with
+    few texts takes the cutoff of the one below, which is lower.
+    """
+    cosines: list[list[float]] = [[] for _ in range(BANDS)]
+    for text in texts:
+        for size in [*(4 << i for i in range(max(0, (len(text) - 1).bit_length() - 2))), len(text)]:
+            if (counts := ngram_counts(text[:size])) is not None:
+                cosines[_band(counts)].append((centroids @ _unit(np.sqrt(counts) * weights)).max())
+    found = [0.0]
+    for band in cosines:
+        found.append(float(np.quantile(band, quantile)) if len(band) >= LEAST_TEXTS else found[-1])
+    return np.array(found[1:])
 
 
 def _clusters(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -81,20 +114,21 @@ def _clusters(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def train_language_model(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 1500,
-                         reject_quantile: float = 0.0, reject_margin: float = 0.25) -> LanguageModel:
+                         reject_quantile: float = 0.01, reject_margin: float = 0.9) -> LanguageModel:
     """Fit centroids on labelled texts (columns ``doc_id, text, lang``).
 
     Inverse document frequencies count every labelled text.  The clusters of a
     language are fitted on about ``rows_per_language`` of its texts, chosen by a
     hash of the doc_id.  A text is rejected if its cosine to the nearest
-    centroid is under ``reject_margin`` times the given quantile of the
-    fitted texts' own cosines.  Rows with a null language or a text without
+    centroid is under ``reject_margin`` times the given quantile of the cosines of that
+    language's fitted texts that have about as many different n-grams; so a short
+    text may be further off than a long one.  Rows with a null language or a text without
     letters teach nothing; without any usable row every text is undetermined.
     """
     rows = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), 0.0)
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros((0, BANDS)))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, total = np.zeros(DIMENSIONS, np.int64), 0
@@ -117,22 +151,22 @@ def train_language_model(labelled: DataFrame, clusters: int = 4, rows_per_langua
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         counts = [c.astype(np.float32) for c in map(ngram_counts, group["text"]) if c is not None]
         if not counts:
-            return pd.DataFrame({"lang": [], "centroid": [], "floor": []})
+            return pd.DataFrame({"lang": [], "centroid": [], "cutoffs": []})
         unit = np.array(counts)
         counts.clear()
         np.sqrt(unit, out=unit)
         unit *= weights.astype(np.float32)
         unit /= np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-12)
         centroids = _clusters(unit, clusters)
-        floor = np.quantile((unit @ centroids.T).max(axis=1), reject_quantile)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centroids), "floor": floor})
+        cutoffs = reject_margin * _cutoffs(group["text"], weights, centroids, reject_quantile)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(centroids), "cutoffs": [cutoffs] * len(centroids)})
 
     fitted = sample.groupBy("lang").applyInPandas(
-        fit, "lang string, centroid array<double>, floor double").toPandas().sort_values("lang", kind="stable")
+        fit, "lang string, centroid array<double>, cutoffs array<double>").toPandas().sort_values("lang", kind="stable")
     if fitted.empty:
-        return LanguageModel([], np.zeros((0, DIMENSIONS)), weights, 0.0)
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), weights, np.zeros((0, BANDS)))
     return LanguageModel(list(fitted["lang"]), np.stack(fitted["centroid"].to_list()), weights,
-                         reject_margin * float(fitted["floor"].min()))
+                         np.stack(fitted["cutoffs"].to_list()))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -140,14 +174,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns ``doc_id, lang_pred, score, rejected``.  The score is the cosine to
     the nearest centroid.  A null text or one without letters is ``und`` with
-    score 0 and is rejected, as is a text too far from every centroid.
+    score 0 and is rejected, as is a text too far from every centroid for its length.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.nearest(text.as_py()) for text in batch.column(1)]
+            found = [model.identify(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
-                 pa.array(list(map(model.rejects, found)), pa.bool_())],
+                 pa.array([f[2] for f in found], pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -160,6 +194,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([not model.rejects(model.nearest(t.as_py())) for t in batch.column(text)], pa.bool_()))
+            yield batch.filter(pa.array([not model.identify(t.as_py())[2] for t in batch.column(text)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -212,6 +212,18 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.95 * len(scored)
 
 
+def test_long_texts_in_an_unlearned_language_are_rejected_and_short_clean_ones_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("doc_id < 4000 and text is not null")
+    model = language.train_language_model(docs.where("lang <> 'es' and doc_id % 4 > 0"))
+    held = docs.where("doc_id % 4 = 0")
+    foreign = held.where("lang = 'es' and n_chars > 500")
+    assert foreign.count() > 50 and language.keep_identified(foreign, model).count() <= 0.02 * foreign.count()
+    known = held.where("lang <> 'es' and text rlike '^[^0-9]{12}'")
+    for size in (12, 100, 1 << 30):
+        cut = known.withColumn("text", F.substring("text", 1, size))
+        assert language.keep_identified(cut, model).count() >= 0.98 * known.count()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
