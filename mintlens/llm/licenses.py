@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Names under which notices mention each licence.
@@ -18,6 +18,7 @@ LICENSE_NAMES = {
     "GPL-2.0": ["the gnu general public license version 2", "gpl v2"],
     "GPL-3.0": ["the gnu general public license version 3", "gpl v3"],
     "ISC": ["the isc license"],
+    "LGPL-2.1": ["the gnu lesser general public license version 2 1"],
     "LGPL-3.0": ["the gnu lesser general public license version 3"],
     "MIT": ["the mit license"],
     "MPL-2.0": ["the mozilla public license version 2 0"],
@@ -25,6 +26,38 @@ LICENSE_NAMES = {
 # Phrases that introduce the name in a notice.
 LEADS = ["licensed under", "released under", "distributed under", "available under", "this work is licensed under",
          "this project is licensed under", "this software is released under"]
+# Names in SPDX-License-Identifier lines.
+SPDX_NAMES = {
+    "Apache-2.0": ["apache 2 0"], "BSD": ["bsd 2 clause", "bsd 3 clause"], "CC-BY": ["cc by 4 0"], "CC-BY-NC": ["cc by nc 4 0"],
+    "CC-BY-SA": ["cc by sa 4 0"], "GPL-2.0": ["gpl 2 0", "gpl 2 0 only", "gpl 2 0 or later"],
+    "GPL-3.0": ["gpl 3 0", "gpl 3 0 only", "gpl 3 0 or later"], "ISC": ["isc"],
+    "LGPL-2.1": ["lgpl 2 1", "lgpl 2 1 only", "lgpl 2 1 or later"],
+    "LGPL-3.0": ["lgpl 3 0", "lgpl 3 0 only", "lgpl 3 0 or later"], "MIT": ["mit"], "MPL-2.0": ["mpl 2 0"],
+}
+# The notice that GNU licences ask for in each source file.
+GNU_NOTICE = ("this program is free software you can redistribute it and or modify it under the terms of the gnu {} as published by "
+              "the free software foundation either version {} of the license or at your option any later version")
+GNU_NAMES = {"GPL-2.0": ("general public license", "2"), "GPL-3.0": ("general public license", "3"),
+             "LGPL-2.1": ("lesser general public license", "2 1"), "LGPL-3.0": ("lesser general public license", "3")}
+# Titles and first sentences of whole licence texts, and notices of one licence only.
+PASSAGES = [
+    ("Apache-2.0", "apache license version 2 0 january 2004"),
+    ("Apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www "
+                   "apache org licenses license 2 0"),
+    ("CC-BY", "creative commons attribution 4 0 international public license"),
+    ("CC-BY-NC", "creative commons attribution noncommercial 4 0 international public license"),
+    ("CC-BY-SA", "creative commons attribution sharealike 4 0 international public license"),
+    ("GPL-2.0", "gnu general public license version 2 june 1991"),
+    ("GPL-2.0", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu "
+                "general public license is intended to guarantee your freedom to share and change free software"),
+    ("GPL-3.0", "gnu general public license version 3 29 june 2007"),
+    ("GPL-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("LGPL-2.1", "gnu lesser general public license version 2 1 february 1999"),
+    ("LGPL-3.0", "gnu lesser general public license version 3 29 june 2007"),
+    ("MPL-2.0", "mozilla public license version 2 0"),
+    ("MPL-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+                "distributed with this file you can obtain one at https mozilla org mpl 2 0"),
+]
 # Opening paragraphs of licence texts.
 PARAGRAPHS = {
     "MIT": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
@@ -46,7 +79,9 @@ COMMON_WORDS = {"a", "all", "and", "any", "by", "for", "in", "is", "of", "or", "
 def default_templates() -> list[tuple[str, str]]:
     """``(license, normalised text)`` of every known notice."""
     notices = [(name, f"{lead} {said}") for name, forms in LICENSE_NAMES.items() for said in forms for lead in LEADS]
-    return notices + list(PARAGRAPHS.items())
+    spdx = [(name, f"spdx license identifier {said}") for name, forms in SPDX_NAMES.items() for said in forms]
+    gnu = [(name, GNU_NOTICE.format(*said)) for name, said in GNU_NAMES.items()]
+    return notices + spdx + gnu + PASSAGES + list(PARAGRAPHS.items())
 
 
 def _telling_words(known: list[tuple[str, str, list[str]]], ratio: float) -> list[str]:
@@ -72,24 +107,27 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     """Find the passages of ``docs`` (``doc_id, text``) that state a licence.
 
     Texts are lower-cased and everything but letters and digits counts as white
-    space.  Every line, and every paragraph of several lines (up to an empty
-    line), is compared with the templates (``license, normalised text``, two
-    words at least).  Dice cannot reach ``min_dice`` unless the smaller bigram
-    set has ``min_dice / (2 - min_dice)`` times the size of the larger one, so only templates
-    of such a size are compared, and only texts with a word that a match cannot lack.  Returns ``doc_id, unit`` (``line`` or
+    space.  A passage is a line, or a paragraph of several lines (up to an empty
+    line).  Each template (``license, normalised text``, two words at least) is
+    compared with the stretches of a passage that are as long as the template or longer, or with
+    the whole passage if that is shorter; so a notice is found among other words too.
+    Only words near one that a match cannot lack are compared.  Returns ``doc_id, unit`` (``line`` or
     ``paragraph``), ``position`` (from 0), ``license``, ``template`` and
     ``dice``, for the best template of each matching passage (ties: the first
     by name).  Null and empty texts match nothing.
     """
-    known = [(name, text, sorted({f"{a} {b}" for a, b in zip(text.split(), text.split()[1:])}))
+    known = [(name, text, [f"{a} {b}" for a, b in zip(text.split(), text.split()[1:])])
              for name, text in (default_templates() if templates is None else templates)]
     ratio = min_dice / (2 - min_dice)
-    sizes = [len(grams) for _, _, grams in known if grams] or [1]
+    # A stretch beyond this many bigrams has too many that no template holds.
+    reach = math.ceil(max([len(grams) for _, _, grams in known] + [1]) / ratio)
+    numbers = {gram: i for i, gram in enumerate(sorted({g for _, _, grams in known for g in grams}))}
     table = docs.sparkSession.createDataFrame(
-        [(name, text, len(grams), gram) for name, text, grams in known for gram in grams],
-        "license string, template string, m int, gram string")
+        [(name, text, len(set(grams)), len(grams) - len(set(grams)), gram, numbers[gram]) for name, text, grams in known
+         for gram in sorted(set(grams))],
+        "license string, template string, m int, again int, gram string, number int")
 
-    telling = _telling_words([k for k in known if k[2]], ratio)
+    telling = _telling_words([(name, text, sorted(set(grams))) for name, text, grams in known if grams], ratio)
     # inline() computes each list once; a plain column would be computed again wherever it is used.
     lower = docs.selectExpr("doc_id", "inline(array(struct(lower(text) AS text)))").where(
         reduce(Column.__or__, [F.col("text").contains(w) for w in telling], F.lit(False)))
@@ -100,16 +138,25 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     paragraphs = clean.select("doc_id", F.lit("paragraph").alias("unit"), F.posexplode(
         F.split("text", r"\n ?\n")).alias("position", "words")).where(F.trim("words").contains("\n"))
     words = lines.union(paragraphs).selectExpr(
-        "doc_id", "unit", "position", "inline(array(struct(split(trim(translate(words, '\n', ' ')), ' +') AS w)))")
-    # Repeated bigrams can make a passage longer than its set, never shorter.
-    grams = words.where(F.size("w") > max(1, int(min(sizes) * ratio))).selectExpr(
-        "doc_id", "unit", "position", """inline(array(struct(array_distinct(transform(
-            sequence(0, greatest(size(w) - 2, 0)), i -> concat_ws(' ', w[i], get(w, i + 1)))) AS grams)))""")
-    shared = grams.where(F.size("grams").between(min(sizes) * ratio, max(sizes) / ratio)).select(
-        "doc_id", "unit", "position", F.size("grams").alias("n"), F.explode("grams").alias("gram")).join(
-        F.broadcast(table), "gram").where(F.least("n", "m") >= ratio * F.greatest("n", "m"))
-    scored = shared.groupBy("doc_id", "unit", "position", "license", "template", "n", "m").agg(
-        (2.0 * F.count_distinct("gram") / (F.col("n") + F.col("m"))).alias("dice")).where(F.col("dice") >= min_dice)
+        "doc_id", "unit", "position", "inline(array(struct(split(trim(translate(words, '\n', ' ')), ' +') AS w)))").where(
+        F.arrays_overlap("w", F.array(*map(F.lit, telling)).cast("array<string>")))
+    # Blocks of words that hold a telling word, and those beside them.
+    is_telling = f"x IN ({', '.join(repr(w) for w in telling) or 'NULL'})"
+    blocks = words.selectExpr("doc_id", "unit", "position", "w", f"""explode(array_distinct(flatten(transform(
+        filter(transform(w, (x, i) -> if({is_telling}, i div {reach}, NULL)), b -> b IS NOT NULL),
+        b -> array(b - 1, b, b + 1))))) AS block""").where(f"block >= 0 AND block * {reach} < size(w) - 1")
+    grams = blocks.selectExpr("doc_id", "unit", "position", "size(w) - 1 AS n", f"block * {reach} AS first",
+                              f"slice(w, int(block * {reach} + 1), {reach + 1}) AS w").selectExpr(
+        "doc_id", "unit", "position", "n", "first",
+        "posexplode(transform(slice(w, 1, size(w) - 1), (x, i) -> concat(x, ' ', w[i + 1]))) AS (at, gram)").withColumn(
+        "at", F.expr("int(first + at)"))
+    near = Window.partitionBy("doc_id", "unit", "position", "license", "template").orderBy("at").rangeBetween(0, reach)
+    starts = grams.join(F.broadcast(table), "gram").withColumn("hits", F.collect_list(F.struct("at", "number")).over(near)).where(
+        F.size(F.array_distinct("hits.number")) >= ratio * F.col("m") - 1e-9)
+    # Bigrams that the template repeats count once on both sides.
+    scored = starts.withColumn("dice", F.expr("""array_max(transform(hits, (hit, i) -> transform(
+        array(size(array_distinct(slice(hits.number, 1, i + 1)))),
+        same -> 2D * same / (m + greatest(same, hit.at - at + 1 - again, least(m, n))))[0]))""")).where(F.col("dice") >= min_dice)
     return scored.groupBy("doc_id", "unit", "position").agg(
         F.min(F.struct((-F.col("dice")).alias("less"), "license", "template")).alias("best")).select(
         "doc_id", "unit", "position", "best.license", "best.template", (-F.col("best.less")).alias("dice"))

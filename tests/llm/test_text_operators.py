@@ -162,6 +162,22 @@ def test_license_notices_and_their_edits(spark):
         (1, "MIT", "line"), (1, "MIT", "paragraph"), (2, "Apache-2.0", "line"), (6, "ISC", "paragraph")]
 
 
+def test_license_notices_among_other_words_and_standard_notices(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    rows = [("MIT", "Copyright 2020 Foo. Released under the MIT License. See the file LICENSE for details."),
+            ("MIT", f"{prose(60, 500)} released under the MIT License {prose(61, 700)}"), ("GPL-2.0", gnu.format("", 2)),
+            ("GPL-3.0", prose(62, 30) + " " + gnu.format("", 3) + " " + prose(63, 30)), ("LGPL-2.1", gnu.format("Lesser ", 2.1)),
+            ("GPL-3.0", "// SPDX-License-Identifier: GPL-3.0-or-later"), ("MIT", "# SPDX-License-Identifier: MIT"),
+            ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+            ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+            (None, "This work is licensed under the terms that we agreed on in the public house.")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(rows) if name}
+
+
 def test_benchmark_items_found_whole_and_edited(spark):
     item = prose(20, 40)
     words = item.split()
