@@ -212,6 +212,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found == {1: "Ti&tle One two three", 2: "", 3: "", **{4 + i: prose(30 + i, 40) for i in range(3)}}
 
 
+def test_menu_of_one_word_entries_is_no_main_text(spark):
+    menu = "".join(f"<li>{word}</li>" for word in "Home News Sport Culture Travel Money Health Science Video Contact".split())
+    body = [f"<div>{prose(50 + i, 3)}</div><div>{prose(70 + i, 40)}</div>" for i in range(3)]
+    pages = [(i, url, f"<ul>{menu}</ul>{body[i]}<table><tr><td>{menu}</td></tr></table>")
+             for i, url in enumerate(["http://c.example/1", "http://c.example/2", "http://d.example/1"])]
+    found = {r.page_id: r.text for r in web_text.extract_main_text(
+        spark.createDataFrame([*pages, (3, None, "<div>Alone</div>")], "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in (0, 1)] == [f"{prose(50 + i, 3)} {prose(70 + i, 40)}" for i in (0, 1)]
+    assert found[2].startswith("Home News") and found[3] == "Alone"
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
