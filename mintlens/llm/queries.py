@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language, licenses, minhash, packing, repeats, sharding, simhash, toxicity, web_text
+from . import (decontaminate, exact_dedup, language, licenses, minhash, packing, phrases, repeats, sharding, simhash, toxicity,
+               vector_codes, web_text)
 
 BROADCAST_ROWS = 2_000_000
 
@@ -84,3 +85,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Four bytes for every embedding, with the distance to what they stand for."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words meet most often beyond chance."""
+    return phrases.find_collocations(read_table(spark, folder, "documents"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts and the one that stays of each."""
+    return exact_dedup.copy_groups(read_table(spark, folder, "documents"))
