@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job of this package expects; applied by ``build_session``.
 RECOMMENDED_CONF = {
@@ -78,3 +79,10 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_side(df, max_rows: int = 1_000_000):
+    """``df``, checkpointed, for one side of a join: broadcast if it has at most
+    ``max_rows`` rows; beyond that Spark shuffles both sides."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
