@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, small_side
 
 BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 STRETCH_BYTES = 8 << 20
@@ -235,20 +235,22 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100) ->
         .withColumn("stretch", F.monotonically_increasing_id()))
     words = stretches.select("stretch", "lang", F.posexplode(F.arrays_zip("words", "counts"))).selectExpr(
         "stretch", "lang", "pos + 1 AS at", "col.words AS word", "col.counts AS n")
-    totals = words.groupBy("lang", "word").agg(F.sum("n").alias("a"))
-    lengths = materialize(words.groupBy("lang").agg(F.sum("n").alias("n")))
-    # Dense numbers without a global order: each bucket counts in steps of ``parts``.
-    bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(parts))
-    numbered = materialize(totals.where(F.col("a") >= min_count).withColumn("bucket", bucket).select(
-        "lang", "word", "a", (F.row_number().over(Window.partitionBy("bucket").orderBy("lang", "word")) * parts
-                              - F.col("bucket")).alias("id")))
+    lengths = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    # One shuffle by word sums, filters and numbers them: each bucket counts its words in steps of ``parts``.
+    same = Window.partitionBy("bucket", "lang", "word")
+    often = words.withColumn("bucket", F.pmod(F.xxhash64("lang", "word"), F.lit(parts))).select(
+        "*", F.sum("n").over(same).alias("a"), (F.col("stretch") == F.min("stretch").over(same)).alias("first")).where(F.col("a") >= min_count)
+    places = materialize(often.select(
+        "stretch", "at", (F.dense_rank().over(Window.partitionBy("bucket").orderBy("lang", "word")) * parts - F.col("bucket")).alias("id"),
+        F.when(F.col("first"), F.struct("lang", "word", "a")).alias("entry")))
+    numbered = places.where("entry IS NOT NULL").select("id", "entry.*")
     top = numbered.agg(F.max("id")).first()[0] or 0
     width, quotient_bits = max(12, top.bit_length()), 8
     size = stretches.agg(F.sum("size")).first()[0] or 0
     if size > BUCKET_ROWS:
         quotient_bits = min(24, max(quotient_bits, ceil(log2(size / BUCKET_ROWS))))
 
-    known = words.join(numbered, ["lang", "word"]).groupBy("stretch").agg(F.collect_list(F.struct("at", "id")).alias("known"))
+    known = places.groupBy("stretch").agg(F.collect_list(F.struct("at", "id")).alias("known"))
     texts = materialize(stretches.select("stretch", "size", "tokens", F.size("words").alias("n_words")).join(
         known, "stretch").drop("stretch").mapInArrow(_renumber, "size long, tokens binary"))
 
@@ -289,7 +291,7 @@ def find_collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100,
         "first", F.expr("substring_index(phrase, ' ', k)")).withColumn("rest", F.expr("substring(phrase, length(first) + 2)"))
     scored = (cuts.join(phrases.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
               .join(phrases.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
-              .join(lengths, "lang")
+              .join(small_side(lengths), "lang")
               .withColumn("score", F.expr("CAST(a AS DECIMAL(19)) * 1000 * n DIV (CAST(l AS DECIMAL(19)) * r)"))
               .groupBy("lang", "phrase", "size", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     inside = longer.where("size > 2").select(
