@@ -124,11 +124,14 @@ def delayed_admission(first_launches: DataFrame, metrics: DataFrame,
     best = F.max_by(F.struct("observed_at", *MEASURES), F.struct("observed_at", "liquidity_sol"))
     chosen = cand.groupBy("mint").agg(best.alias("m")).select(
         "mint", F.col("m.observed_at").alias("metrics_at"), *[F.col(f"m.{c}") for c in MEASURES])
-    out = created.join(chosen, "mint", "left")
-    score = tier_score()
-    passed = checks_passed()
-    return out.select(
-        "mint", "created_at", (F.col("created_at") + window).alias("decided_at"), "metrics_at",
+    return decisions(created.join(chosen, "mint", "left"), delay_s)
+
+
+def decisions(chosen: DataFrame, delay_s: int = DECISION_DELAY_S) -> DataFrame:
+    """Screen and tier each launched mint on the measures chosen for it."""
+    score, passed = tier_score(), checks_passed()
+    return chosen.select(
+        "mint", "created_at", (F.col("created_at") + F.make_dt_interval(secs=F.lit(delay_s))).alias("decided_at"), "metrics_at",
         passed.alias("checks_passed"), (passed >= 3).alias("admitted"),
         score.alias("score"), tier_of(score).alias("tier"),
         *MEASURES)

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import chain, monitor
+from ..operators import chain, monitor, trades
 from ..session import materialize, scratch_path
 from ..sinks.tables import append_new_keys, table_exists, write_table
 from ..sources.tables import read_table
@@ -148,3 +148,24 @@ def token_monitoring_job(spark: SparkSession, folder: str, capacity: int = 30,
     path = output or scratch_path(spark, "price_history")
     return append_new_keys(spark, monitor.price_history_rows(samples), path,
                            ["token_id", "timestamp"], within="timestamp")
+
+
+def price_history_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The complete price history of watched tokens: each kept sample with market
+    cap, latest measures and the trading before it, stored as one table."""
+    samples = materialize(tiered_sampling(spark, folder))
+    rows = trades.price_history(samples, trades.trades(read_table(spark, folder, "chain_txs")),
+                                _metrics(spark, folder), read_table(spark, folder, "mint_supply"))
+    return write_table(spark, rows.select(
+        "token_id", "mint", "timestamp", "price_sol", "price_usd", "market_cap_usd", "volume_24h", "liquidity_sol", "holder_count",
+        "tx_count_5min", "buy_count_5min", "sell_count_5min", "largest_buy_5min", "monitoring_tier"), "price_history", output)
+
+
+def launch_outcome_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Follow every launched token: trading in its first hour, screening result, curve
+    completion and first liquidity pool, stored as one table."""
+    txs = read_table(spark, folder, "chain_txs")
+    first = materialize(_first_launches(spark, folder))
+    rows = trades.launch_outcomes(first, monitor.delayed_admission(first, _metrics(spark, folder)), trades.trades(txs),
+                                  read_table(spark, folder, "curve_states"), chain.first_pool_per_token(chain.pool_launches(txs)))
+    return write_table(spark, rows, "launch_outcomes", output)
