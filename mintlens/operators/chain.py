@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 
 from ..functions import solana as S
 
-TX_COLUMNS = ("signature", "slot", "err", "raw_base64", "account_keys",
-              "instructions", "observed_at")
-
-
 def earliest_copy(rows: DataFrame, key: tuple[str, ...] = ("signature",),
                   time_col: str = "observed_at") -> DataFrame:
     """One row per ``key``: the row with the earliest ``time_col``.
@@ -41,12 +37,6 @@ def earliest_copy(rows: DataFrame, key: tuple[str, ...] = ("signature",),
     return rows.groupBy(*key).agg(first.alias("_r")).select(*key, "_r.*")
 
 
-def dedupe_signatures(txs: DataFrame) -> DataFrame:
-    """One row per signature: its copy with the earliest ``observed_at``."""
-    cols = [c for c in TX_COLUMNS if c in txs.columns]
-    return earliest_copy(txs.select(*cols))
-
-
 def _program_of(index: Column) -> Column:
     return F.get(F.col("account_keys"), index)
 
@@ -94,8 +84,8 @@ def instruction_kind(program: Column, disc: Column) -> Column:
 
 def decode_instructions(txs: DataFrame) -> DataFrame:
     """Every top-level instruction with its data decoded from base58."""
-    ins = explode_instructions(dedupe_signatures(txs))
-    return ins.select("signature", "position", "program",
+    ins = explode_instructions(txs).select("signature", "position", "program", "data", "observed_at")
+    return earliest_copy(ins, ("signature", "position")).select("signature", "position", "program",
                       S.base58_bytes(F.col("data")).alias("bytes"))
 
 

@@ -44,12 +44,15 @@ def _strip(c: Column) -> Column:
 
 
 def html_table_rows(html: Column) -> Column:
-    """Cells (raw inner HTML) of every ``tr`` inside a ``tbody``, in order."""
-    bodies = F.regexp_extract_all(html, F.lit(r"(?is)<tbody[^>]*>(.*?)</tbody>"), 1)
+    """Cells (raw inner HTML) of every ``tr`` inside a ``tbody``, in order.
+
+    End tags may be missing: a cell also ends at the next cell, a row at the next row.
+    """
+    bodies = F.regexp_extract_all(html, F.lit(r"(?is)<tbody\b[^>]*>(.*?)(?=</?tbody\b|</table\b|$)"), 1)
     rows = F.flatten(F.transform(
-        bodies, lambda b: F.regexp_extract_all(b, F.lit(r"(?is)<tr[^>]*>(.*?)</tr>"), 1)))
+        bodies, lambda b: F.regexp_extract_all(b, F.lit(r"(?is)<tr\b[^>]*>(.*?)(?=</?tr\b|$)"), 1)))
     return F.transform(
-        rows, lambda r: F.regexp_extract_all(r, F.lit(r"(?is)<td[^>]*>(.*?)</td>"), 1))
+        rows, lambda r: F.regexp_extract_all(r, F.lit(r"(?is)<td\b[^>]*>(.*?)(?=</?t[dh]\b|$)"), 1))
 
 
 def pairs_from_html(captures: DataFrame, with_age: bool = False) -> DataFrame:
@@ -71,12 +74,25 @@ def pairs_from_html(captures: DataFrame, with_age: bool = False) -> DataFrame:
 
 
 def first_usable_source(captures: DataFrame) -> DataFrame:
-    """All pair rows of each capture's first source that yields any row."""
-    cols = ["capture_id", "priority", "position", *PAIR_FIELDS]
-    rows = pairs_from_json(captures).select(*cols).unionByName(
-        pairs_from_html(captures).select(*cols))
-    best = rows.groupBy("capture_id").agg(F.min("priority").alias("priority"))
-    return rows.join(best, ["capture_id", "priority"], "left_semi")
+    """All pair rows of each capture's first source that yields any row.
+
+    Sources go by priority, then by name.  Every reply is parsed once, to an array of
+    its pairs, and one aggregation per capture chooses among them.
+    """
+    def fields(value) -> Column:
+        return F.struct(*[value(i, name).cast("string").alias(name) for i, name in enumerate(PAIR_FIELDS)])
+
+    body = F.col("body")
+    found = F.when(F.col("priority") <= 2, F.transform(
+        F.from_json(body, PAIRS_BODY)["data"]["newPairs"], lambda e: fields(lambda _, name: e[JSON_FIELDS[name]]))).otherwise(
+        F.transform(F.filter(html_table_rows(body), lambda r: F.size(r) >= 5),
+                    lambda r: fields(lambda i, _: _strip(F.get(r, i)))))
+    replies = captures.where((F.col("status") == 200) & F.col("priority").between(1, 4)).select(
+        "capture_id", "source", "priority", found.alias("pairs")).where(F.size("pairs") > 0)
+    first = F.min_by(F.struct("source", "priority", "pairs"), F.struct("priority", "source"))
+    return replies.groupBy("capture_id").agg(first.alias("f")).select(
+        "capture_id", "f.source", "f.priority", F.posexplode("f.pairs").alias("position", "p")).select(
+        "capture_id", "source", "priority", "position", "p.*")
 
 
 def _money(c: Column) -> Column:

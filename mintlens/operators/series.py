@@ -56,18 +56,32 @@ def distinct_points(history: DataFrame) -> DataFrame:
     return history.distinct()
 
 
-def _row_chunks(pts: DataFrame, key: Sequence[str], chunk_rows: int) -> DataFrame:
-    """Chunk of every minute of the series with more than ``chunk_rows`` rows.
+def _chunk_starts(pts: DataFrame, key: Sequence[str], chunk_rows: int) -> DataFrame:
+    """First minute of every chunk, as one sorted array per series with more than ``chunk_rows`` rows.
 
     A chunk ends once it has ``chunk_rows`` rows, so stray timestamps and gaps
-    do not change its size.
+    do not change its size, and the arrays hold about one entry per ``chunk_rows`` rows of the history.
     """
     long_series = pts.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") > chunk_rows).select(*key)
-    minutes = pts.join(long_series, list(key), "left_semi").groupBy(*key, "_bucket").agg(
+    minutes = pts.join(F.broadcast(long_series), list(key), "left_semi").groupBy(*key, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy(*key).orderBy("_bucket")) - F.col("_n")
-    return minutes.select(*key, "_bucket", F.floor(before / chunk_rows).alias("_chunk"))
+    starts = minutes.select(*key, "_bucket", F.floor(before / chunk_rows).alias("_chunk")).groupBy(
+        *key, "_chunk").agg(F.min("_bucket").alias("_start"))
+    return starts.groupBy(*key).agg(F.sort_array(F.collect_list("_start")).alias("_starts"))
+
+
+# Number of chunk starts up to a row's minute, by binary search.
+_CHUNK = """CASE WHEN _starts IS NULL THEN 0L ELSE aggregate(sequence(24, 0, -1), 0L, (at, i) ->
+    CASE WHEN at + shiftleft(1, i) <= size(_starts) AND _starts[int(at + shiftleft(1, i) - 1)] <= _bucket
+         THEN at + shiftleft(1, i) ELSE at END) END"""
+
+
+def _in_chunks(pts: DataFrame, key: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Add ``_chunk`` to every row, without shuffling the history."""
+    starts = F.broadcast(_chunk_starts(pts, key, chunk_rows))
+    return pts.join(starts, list(key), "left").withColumn("_chunk", F.expr(_CHUNK)).drop("_starts")
 
 
 def _in_order(rows: DataFrame, part: Sequence[str]) -> DataFrame:
@@ -103,8 +117,7 @@ def sequence_series(history: DataFrame, key: Sequence[str] = SERIES_KEY,
     #    on that partitioning, with bounded work per task.  The chunk is never
     #    NULL, so both uses of ``rows`` below plan the same exchange and Spark
     #    shuffles the history once.
-    rows = pts.join(_row_chunks(pts, key, chunk_rows), [*key, "_bucket"], "left").select(
-        *history.columns, F.coalesce("_chunk", F.lit(0)).cast("long").alias("_chunk"))
+    rows = _in_chunks(pts, key, chunk_rows).select(*history.columns, "_chunk")
     rows = rows.repartition(*key, "_chunk").distinct()
 
     # 2. Per-chunk summary straight from the de-duplicated rows (no sort):

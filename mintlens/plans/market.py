@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clean_non_finite as replace_non_finite
-from ..operators import features, labels, ml, series
+from ..operators import features, labels, market_days, ml, performers, quality, series
 from ..sinks.tables import write_table
-from ..session import materialize
+from ..session import materialize, scratch_path
 from ..sources.tables import read_table
 
 MIN_ROWS = 3
@@ -124,3 +124,39 @@ def training_set(spark: SparkSession, folder: str, days: int = 3,
     out = raw.join(flags.select("symbol", "top_10_performer"), "symbol", "inner")
     return out.orderBy(F.col("top_10_performer").desc(), "symbol")
 
+
+def market_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return market_days.market_daily_summary(_history(spark, folder))
+
+
+def early_signal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each early feature separates later top performers, by tenths of its value."""
+    return performers.early_signal_report(training_set(spark, folder))
+
+
+def history_quality_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Count the defects of every stored series.
+
+    Stores the distinct rows with a usable price as ``{output}/clean`` and the others as
+    ``{output}/quarantine``.
+    """
+    history = _history(spark, folder)
+    rows = materialize(quality.distinct_rows(history))
+    root = output or scratch_path(spark, "history_quality")
+    for name, chosen in (("clean", ~F.col("bad")), ("quarantine", F.col("bad"))):
+        write_table(spark, rows.where(chosen).select(history.columns), name, f"{root}/{name}")
+    return quality.series_defects(rows)
+
+
+def performer_model_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predict top performers from their first days and score every coin.
+
+    A fifth of the coins is held out by a checksum of the symbol.  Stores the fitted model as
+    ``{output}/model`` (see :func:`performers.score_performers`) and its quality on the held-out coins as ``{output}/quality``.
+    """
+    coins = materialize(training_set(spark, folder).withColumn("held_out", F.crc32("symbol") % 5 == 0))
+    root = output or scratch_path(spark, "performer_model")
+    model = write_table(spark, performers.fit_performer_model(coins.where(~F.col("held_out"))), "model", f"{root}/model")
+    scored = performers.score_performers(coins, model)
+    write_table(spark, performers.model_quality(scored.where("held_out")), "quality", f"{root}/quality")
+    return scored.select("symbol", "held_out", performers.LABEL, "probability")

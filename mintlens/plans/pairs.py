@@ -45,10 +45,7 @@ def pair_capture_job(spark: SparkSession, folder: str, output: str | None = None
 
 def first_available_source(spark: SparkSession, folder: str) -> DataFrame:
     """Pair rows of each capture's first source, by priority, that gave any."""
-    captures = _captures(spark, folder)
-    names = captures.where("status = 200").groupBy("capture_id", "priority").agg(F.min("source").alias("source"))
-    return pairs.first_usable_source(captures).join(names, ["capture_id", "priority"]).select(
-        "capture_id", "source", "priority", "position", "pair_name", "price", "price_change", "liquidity", "volume")
+    return pairs.first_usable_source(_captures(spark, folder))
 
 
 def new_pairs_screen(spark: SparkSession, folder: str, min_liquidity: float = 1000.0,

@@ -101,7 +101,7 @@ def test_pair_csv_round_trip(spark, data_root, scale, tmp_path):
 
     folder = str(data_root / scale)
     want = sorted(tuple(r) for r in pairs.first_usable_source(
-        read_table(spark, folder, "pair_captures")).drop("position").collect())
+        read_table(spark, folder, "pair_captures")).drop("position", "source").collect())
     out = str(tmp_path / "pairs_csv")
     got = sorted(tuple(r) for r in pair_jobs.pair_capture_job(spark, folder, output=out).collect())
     assert got == want
@@ -127,3 +127,17 @@ def test_screen_parses_money_and_age(spark):
     screened = {(r.capture_id, r.rank): r.pair_name
                 for r in pairs.new_pairs_screen(pairs.typed_pairs(df)).collect()}
     assert screened == {(1, 1): "AAA/SOL", (1, 2): "BBB/SOL", (2, 1): "EEE/SOL"}
+
+
+def test_first_source_by_priority_then_name_and_cells_without_end_tags(spark):
+    def reply(*names):
+        return '{"data": {"newPairs": [' + ", ".join(f'{{"pairName": "{n}", "price": 1.5}}' for n in names) + "]}}"
+
+    page = ("<table><thead><tr><th>x</thead><tbody><tr><td>P<b>1</b><td>a<td>b<td>c<td>d<td>3h"
+            "<tr><td>short<td>row<tr class=x><td>P2</td><td> e <td>f<td>g</td><td>h</tr></table><tr><td>1<td>2<td>3<td>4<td>5")
+    rows = [(1, "b", 1, 200, reply("late")), (1, "a", 1, 200, reply("x", "y", "x")), (1, "c", 0, 200, reply("none")),
+            (2, "a", 1, 200, reply()), (2, "b", 2, 500, reply("failed")), (2, "page", 3, 200, page), (3, "a", 1, 200, "oops")]
+    captures = spark.createDataFrame(rows, "capture_id long, source string, priority int, status int, body string")
+    found = sorted(tuple(r)[:6] for r in pairs.first_usable_source(captures).collect())
+    assert found == [(1, "a", 1, 0, "x", "1.5"), (1, "a", 1, 1, "y", "1.5"), (1, "a", 1, 2, "x", "1.5"),
+                     (2, "page", 3, 0, "P1", "a"), (2, "page", 3, 1, "P2", "e")]

@@ -2,7 +2,7 @@
 
 The SQL (DuckDB dialect) runs over the same landed tables, registered as
 views under their table names; the job runs on Spark; rows are compared as
-multisets with floats rounded to six decimals and NaN equal to NaN.
+multisets with NaN equal to NaN.
 """
 
 from __future__ import annotations
@@ -31,14 +31,26 @@ def _duck(folder):
     return con
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return "nan" if v != v else round(v, 6)
+def _plain(v):
     if getattr(v, "tzinfo", None) is not None and hasattr(v, "replace"):
         return v.replace(tzinfo=None)
     return v
 
 
+def assert_same_rows(got, want):
+    """Equal multisets of rows; floats agree to six decimals or, if large, to 12 digits."""
+    def ordered(rows):
+        rows = [tuple(_plain(v) for v in r) for r in rows]
+        return sorted(rows, key=lambda r: (repr([v for v in r if not isinstance(v, float)]),
+                                           ["nan" if v != v else f"{v:+.6e}" for v in r if isinstance(v, float)]))
+
+    got, want = ordered(got), ordered(want)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        for x, y in zip(a, b, strict=True):
+            assert x == (pytest.approx(y, rel=1e-12, abs=1e-6, nan_ok=True) if isinstance(y, float) else y), (a, b)
+
+
 def test_every_reference_sql_has_a_job():
     assert all(callable(_job(name)) for name in reference_queries())
 
@@ -48,7 +60,4 @@ def test_every_reference_sql_has_a_job():
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     folder = data_root / scale
     want = _duck(folder).execute(reference_queries()[name]).fetchall()
-    got = _job(name)(spark, str(folder)).collect()
-    norm = [tuple(_norm(v) for v in r) for r in got]
-    want = [tuple(_norm(v) for v in r) for r in want]
-    assert sorted(norm, key=repr) == sorted(want, key=repr)
+    assert_same_rows(_job(name)(spark, str(folder)).collect(), want)

@@ -53,7 +53,7 @@ def test_stray_timestamp_leaves_chunks_even(spark):
         "'c' AS coin_id", "'minute' AS frequency", "CASE WHEN id = 0 THEN timestamp'1990-01-01' "
         "ELSE timestamp'2026-01-01' + make_interval(0, 0, 0, 0, 0, id) END AS timestamp", "double(id) AS price")
     minutes = rows.withColumn("_bucket", F.floor(F.unix_micros("timestamp") / series.BUCKET_MICROS))
-    sizes = minutes.join(series._row_chunks(minutes, series.SERIES_KEY, 1000), [*series.SERIES_KEY, "_bucket"]).groupBy(
+    sizes = series._in_chunks(minutes, series.SERIES_KEY, 1000).groupBy(
         "_chunk").count().collect()
     assert len(sizes) == 11 and max(r["count"] for r in sizes) <= 1001
     found = series.sequence_series(rows, chunk_rows=1000).where("position <> price + 1 OR peak <> price")
@@ -159,3 +159,16 @@ def test_label_rules_on_known_returns(spark):
     flags = labels.decile_flags(same).collect()
     assert all(r.top_10_performer == 1 and r.bottom_10_performer == 1 for r in flags)
     assert {r.label for r in labels.label_performers(same).collect()} == {labels.TOP}
+
+
+def test_history_is_shuffled_once_whatever_the_number_of_chunks(spark, history):
+    _, h = history
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = series.step_returns(h, chunk_rows=50)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    full = [line for line in plan.splitlines() if "Exchange hashpartitioning(coin_id" in line and "_chunk" in line and "Reused" not in line]
+    assert plan.count("BroadcastHashJoin") >= 1 and len(full) >= 1
+    assert not any("SortMergeJoin" in line and "_bucket" in line for line in plan.splitlines())
