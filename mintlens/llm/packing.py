@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,15 +25,19 @@ class Encoder:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
     A text without runs of blanks is cut before each blank, where no token can
-    reach across, and the pieces, mostly single words, are remembered.
+    reach across, and the pieces, mostly single words, are remembered.  Tokens that
+    the vocabulary file adds, such as a mark for the end of a text, are found in a text first.
     """
 
     def __init__(self, vocabulary: bytes):
-        tokens = json.loads(vocabulary)["model"]["vocab"]
+        parsed = json.loads(vocabulary)
+        tokens = parsed["model"]["vocab"]
+        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in parsed.get("added_tokens") or []}
+        self.mark = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         char = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         ranks = {bytes(char[c] for c in token): i for token, i in tokens.items() if all(c in char for c in token)}
-        special = {token for token in ranks if token == b"<|endoftext|>"}
+        special = {token.encode() for token in self.added}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens={},
                                           mergeable_ranks={t: i for t, i in ranks.items() if t not in special})
         self.known: dict[str, bytes] = {}
@@ -41,6 +46,11 @@ class Encoder:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if self.mark is None or not self.mark.search(text):
+            return self._plain(text)
+        return b"".join(self.added.get(part) or self._plain(part) for part in self.mark.split(text))
+
+    def _plain(self, text: str) -> bytes:
         if "  " in text:
             return self._ids(text)
         first, *rest = text.split(" ")
