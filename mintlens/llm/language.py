@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 CHARS_AT_ONCE = 1 << 20
 # Fewest texts that settle a cutoff.
 LEAST_TEXTS = 50
+# Letters below U+00C0 beside a-z: the ordinal signs and micro.
+LOW_LETTERS = np.array([0xAA, 0xB5, 0xBA], np.uint64)
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -31,7 +33,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     for at in range(0, len(text), CHARS_AT_ONCE):
         part = text[at:at + CHARS_AT_ONCE].lower()
         code = np.frombuffer(f" {part} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-        letter = (code >= 0xC0) | ((code >= 97) & (code <= 122))
+        letter = (code >= 0xC0) | ((code >= 97) & (code <= 122)) | np.isin(code, LOW_LETTERS)
         keep = letter.copy()
         keep[0] = True
         keep[1:] |= letter[:-1]
