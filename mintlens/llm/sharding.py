@@ -19,13 +19,14 @@ def _digit(level: int) -> Column:
     return F.shiftrightunsigned(part, 64 - DIGIT * (level % 4 + 1)).bitwiseAND(F.lit((1 << DIGIT) - 1))
 
 
-def _splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
+def _splitters(rows: DataFrame, shards: int, tolerance: float, group_tolerance: float) -> list[int]:
     """Keys at which the shards after the first begin.
 
     Every round counts the exact bytes below each candidate key inside the
     ranges that still hold a splitter, for all splitters at once.  A splitter is
     final when an edge lies within ``tolerance`` of a shard's size from its
-    target, or when the range is down to rows with one key.
+    target, or when the range is down to rows with one key.  Once it is down to copies of one
+    text, an edge within ``group_tolerance`` will do, so that only large groups are cut.
     """
     final: dict[int, int] = {}
     open_in: dict[int, tuple[tuple[int, ...], int]] = {j: ((), 0) for j in range(1, shards)}
@@ -50,7 +51,8 @@ def _splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
             else:
                 digit, n = (1 << DIGIT) - 1, 0
             after = below + n - target < target - below
-            if min(target - below, below + n - target) <= tolerance * total / shards or level == LEVELS - 1:
+            near = group_tolerance if level == LEVELS // 2 - 1 else tolerance
+            if min(target - below, below + n - target) <= near * total / shards or level == LEVELS - 1:
                 key = 0
                 for d in (*prefix, digit):
                     key = key << DIGIT | d
@@ -63,13 +65,13 @@ def _splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
     return [final[j] for j in range(1, shards)]
 
 
-def balanced_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001, group_tolerance: float = 0.01) -> DataFrame:
     """Deal all documents into shards whose byte counts are nearly equal.
 
     ``docs`` needs ``doc_id, text``.  A document's size is its UTF-8 bytes (null
     text: none) plus one.  Documents are ordered by a hash of the text, then by
-    doc_id, and cut at exact byte counts, so copies stay together unless a group
-    is too large for that.  Only ids, sizes and hashes are sorted, once.  Returns
+    doc_id, and cut at exact byte counts.  Copies stay together unless that moves a cut by more
+    than ``group_tolerance`` of a shard.  Only ids, sizes and hashes are sorted, once.  Returns
     ``doc_id, size, text_crc32, shard`` and ``slot``, the document's gapless place
     in its shard.
     """
@@ -79,7 +81,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001)
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("h"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id")))
     shard = F.lit(0)
-    for key in _splitters(rows, shards, tolerance):
+    for key in _splitters(rows, shards, tolerance, group_tolerance):
         if key < 1 << 128:
             h, first = (key >> 64) - (1 << 63), (key & (1 << 64) - 1) - (1 << 63)
             shard = shard + ((F.col("h") > h) | (F.col("h") == h) & (F.col("id") >= first)).cast("int")
