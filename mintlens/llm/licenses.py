@@ -81,7 +81,12 @@ def default_templates() -> list[tuple[str, str]]:
     notices = [(name, f"{lead} {said}") for name, forms in LICENSE_NAMES.items() for said in forms for lead in LEADS]
     spdx = [(name, f"spdx license identifier {said}") for name, forms in SPDX_NAMES.items() for said in forms]
     gnu = [(name, GNU_NOTICE.format(*said)) for name, said in GNU_NAMES.items()]
-    return notices + spdx + gnu + PASSAGES + list(PARAGRAPHS.items())
+    # A second licence follows the first, as in "the MIT License or the Apache License, Version 2.0".
+    second = [(name, f"{word} {said}") for forms in (LICENSE_NAMES, SPDX_NAMES) for name, all_said in forms.items() for said in all_said
+              for word in ("or", "and") if len(said.split()) > 1]
+    short = [(name, f"{other} or {name.lower()}") for name in ("ISC", "MIT") for forms in SPDX_NAMES.values() for other in forms
+             if len(other.split()) > 1]
+    return list(dict.fromkeys(notices + spdx + gnu + second + short + PASSAGES + list(PARAGRAPHS.items())))
 
 
 def _telling_words(known: list[tuple[str, str, list[str]]], ratio: float) -> list[str]:
@@ -113,8 +118,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     the whole passage if that is shorter; so a notice is found among other words too.
     Only words near one that a match cannot lack are compared.  Returns ``doc_id, unit`` (``line`` or
     ``paragraph``), ``position`` (from 0), ``license``, ``template`` and
-    ``dice``, for the best template of each matching passage (ties: the first
-    by name).  Null and empty texts match nothing.
+    ``dice``, for the best template of each licence that a passage states.  Where the matches of two
+    licences overlap, the better one counts; both do if both are exact (otherwise the first by name).
+    Null and empty texts match nothing.
     """
     known = [(name, text, [f"{a} {b}" for a, b in zip(text.split(), text.split()[1:])])
              for name, text in (default_templates() if templates is None else templates)]
@@ -154,9 +160,15 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     starts = grams.join(F.broadcast(table), "gram").withColumn("hits", F.collect_list(F.struct("at", "number")).over(near)).where(
         F.size(F.array_distinct("hits.number")) >= ratio * F.col("m") - 1e-9)
     # Bigrams that the template repeats count once on both sides.
-    scored = starts.withColumn("dice", F.expr("""array_max(transform(hits, (hit, i) -> transform(
+    scored = starts.withColumn("best", F.expr("""array_max(transform(hits, (hit, i) -> transform(
         array(size(array_distinct(slice(hits.number, 1, i + 1)))),
-        same -> 2D * same / (m + greatest(same, hit.at - at + 1 - again, least(m, n))))[0]))""")).where(F.col("dice") >= min_dice)
-    return scored.groupBy("doc_id", "unit", "position").agg(
-        F.min(F.struct((-F.col("dice")).alias("less"), "license", "template")).alias("best")).select(
-        "doc_id", "unit", "position", "best.license", "best.template", (-F.col("best.less")).alias("dice"))
+        same -> struct(2D * same / (m + greatest(same, hit.at - at + 1 - again, least(m, n))) AS dice, hit.at AS last))[0]))""")).where(
+        F.col("best.dice") >= min_dice)
+    passage = ["doc_id", "unit", "position"]
+    matches = scored.groupBy(*passage).agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("best.dice")).alias("less"), "license", "template", F.col("at").alias("first"), "best.last"))).alias("found"))
+    # Best first: a match stands unless a better one of another licence overlaps it.
+    kept = matches.selectExpr(*passage, """explode(aggregate(found, slice(found, 1, 0), (kept, x) -> if(
+        exists(kept, k -> k.license = x.license OR k.first <= x.last AND x.first <= k.last AND NOT (k.less = -1 AND x.less = -1)),
+        kept, concat(kept, array(x))))) AS best""")
+    return kept.select(*passage, "best.license", "best.template", (-F.col("best.less")).alias("dice"))

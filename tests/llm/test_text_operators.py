@@ -28,7 +28,7 @@ def texts() -> list[str | None]:
     shared = prose(2, 60)
     return [None, "", "x", "two words", "éé", prose(3, 200), prose(3, 200), prose(3, 200) + " end",
             prose(4, 80) + shared + prose(5, 90), "Ünicode " + shared + " ß", long, long[:9000] + "!" + long[9000:],
-            "ab" * 400, " \n\t ", "a   b\n\n  c", shared]
+            "ab" * 400, " \n\t ", "a   b\n\n  c", shared, "one <|endoftext|> two<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +101,6 @@ def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(docs, VOCABULARY).collect()
     sequences: dict[int, list] = {}
     pieces: dict[int, list] = {}
@@ -152,6 +151,15 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     assert all(sorted(r.slot for r in part) == list(range(len(part))) for part in shards.values())
 
 
+def test_small_groups_of_equal_texts_stay_in_one_shard(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "repeat(concat('text ', id div 8), 3) AS text").union(
+        spark.range(30_000, 38_000).selectExpr("id", "'one text in very many copies'"))
+    found = sharding.balanced_shards(rows).join(rows, "doc_id")
+    sizes = [r[0] for r in found.groupBy("shard").agg(F.sum("size")).select("sum(size)").collect()]
+    cut = found.groupBy("text").agg(F.countDistinct("shard").alias("shards")).where("shards > 1").collect()
+    assert [r.text for r in cut] == ["one text in very many copies"] and max(sizes) < 1.05 * min(sizes)
+
+
 def test_license_notices_and_their_edits(spark):
     rows = [(1, "Intro.\nReleased under the MIT License.\nMore"), (2, "licensed*** UNDER!! the Apache License, Version 2.0"),
             (3, "The licence was released to the public under the tree."), (4, None), (5, ""),
@@ -162,6 +170,16 @@ def test_license_notices_and_their_edits(spark):
         (1, "MIT", "line"), (1, "MIT", "paragraph"), (2, "Apache-2.0", "line"), (6, "ISC", "paragraph")]
 
 
+def test_every_license_of_a_dual_notice_is_reported(spark):
+    rows = ["Licensed under the MIT License or the Apache License, Version 2.0", "SPDX-License-Identifier: MIT OR Apache-2.0",
+            "SPDX-License-Identifier: Apache-2.0 OR MIT", "Released under the MIT License. Released under the ISC License.",
+            "Licensed under the GNU General Public License, version 2", "Released under CC BY-NC 4.0"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    both = ["Apache-2.0", "MIT"]
+    assert [sorted(r.license for r in found if r.doc_id == i) for i in range(len(rows))] == [
+        both, both, both, ["ISC", "MIT"], ["GPL-2.0"], ["CC-BY-NC"]]
+
+
 def test_license_notices_among_other_words_and_standard_notices(spark):
     gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
            "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
@@ -212,6 +230,25 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found == {1: "Ti&tle One two three", 2: "", 3: "", **{4 + i: prose(30 + i, 40) for i in range(3)}}
 
 
+def test_class_names_drop_adverts_but_never_the_page(spark):
+    text = "The story goes on"
+    pages = [f'<body class="has-sidebar"><p>{text}</p></body>', f'<main class="content with-sidebar"><p>{text}</main>',
+             f'<article class="post comments-open"><div class="content-sidebar-wrap"><p>{text}</p></div></article>',
+             f'<article><p class="advertisement">Buy<p>{text}<li class="share">Tell<ul><li>all</li></ul>friends</li></article>',
+             f'<article><table><tr><td class="notice">Note<td>The story</table> <a class="ad" href=x>Buy</a>goes <b>on</b></article>',
+             f'<article><div id="site-footer">c</div>{text}<aside>x</aside><div class="cookie-notice box"><b>y</b></div></article>']
+    found = web_text.extract_main_text(spark.createDataFrame([(i, "http://e.example", p) for i, p in enumerate(pages)],
+                                                             "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(pages)), text)
+
+
+def test_article_at_two_addresses_of_a_host_stays_on_both(spark):
+    menu, body = "<div>Read our weekly letter for all the best stories and offers from us</div>", [prose(90 + i, 60) for i in range(3)]
+    pages = [(i, f"http://f.example/{i}", f"{menu}<div>{body[max(0, i - 1)]}</div><div>Seen {i} times</div>") for i in range(4)]
+    found = web_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"{body[max(0, i - 1)]} Seen {i} times" for i in range(4)}
+
+
 def test_menu_of_one_word_entries_is_no_main_text(spark):
     menu = "".join(f"<li>{word}</li>" for word in "Home News Sport Culture Travel Money Health Science Video Contact".split())
     body = [f"<div>{prose(50 + i, 3)}</div><div>{prose(70 + i, 40)}</div>" for i in range(3)]
