@@ -81,12 +81,14 @@ def default_templates() -> list[tuple[str, str]]:
     notices = [(name, f"{lead} {said}") for name, forms in LICENSE_NAMES.items() for said in forms for lead in LEADS]
     spdx = [(name, f"spdx license identifier {said}") for name, forms in SPDX_NAMES.items() for said in forms]
     gnu = [(name, GNU_NOTICE.format(*said)) for name, said in GNU_NAMES.items()]
-    # A second licence follows the first, as in "the MIT License or the Apache License, Version 2.0".
-    second = [(name, f"{word} {said}") for forms in (LICENSE_NAMES, SPDX_NAMES) for name, all_said in forms.items() for said in all_said
-              for word in ("or", "and") if len(said.split()) > 1]
-    short = [(name, f"{other} or {name.lower()}") for name in ("ISC", "MIT") for forms in SPDX_NAMES.values() for other in forms
-             if len(other.split()) > 1]
-    return list(dict.fromkeys(notices + spdx + gnu + second + short + PASSAGES + list(PARAGRAPHS.items())))
+    # A second licence follows the first, as in "the MIT License or the Apache License, Version 2.0".  Short
+    # names say too little by themselves ("mit" is a German word), so their templates begin earlier.
+    second = [(name, f"{before} {word} {said}") for name, forms in LICENSE_NAMES.items() for said in forms
+              for before in ("license", "apache license version 2 0") for word in ("or", "and")]
+    second += [(name, f"or {said}") for name, forms in SPDX_NAMES.items() for said in forms if len(said.split()) > 1]
+    second += [(name, f"spdx license identifier {other} or {name.lower()}") for name in ("ISC", "MIT") for forms in SPDX_NAMES.values()
+               for other in forms if other != name.lower()]
+    return list(dict.fromkeys(notices + spdx + gnu + second + PASSAGES + list(PARAGRAPHS.items())))
 
 
 def _telling_words(known: list[tuple[str, str, list[str]]], ratio: float) -> list[str]:
