@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mintlens.llm import decontaminate, language, packing, repeats, simhash
 from mintlens.llm.queries import vocabulary_file
-from mintlens.session import scratch_path
+from mintlens.session import materialize, scratch_path, small_side
 from mintlens.sources.tables import read_table
 
 
@@ -22,14 +22,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = simhash.simhash_groups(docs)
+    """Keep the first document of each group of near copies.
+
+    Rows that repeat both id and text are one document and give one row.  Rows without an id all stay.
+    """
+    groups = materialize(simhash.simhash_groups(docs))
     copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    again = groups.groupBy("doc_id", "fingerprint").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    if again.isEmpty():
+        return kept
+    again = small_side(again)
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings out of each text that already occur earlier in the corpus."""
+    """Cut strings out of each text that already occur earlier in the corpus.
+
+    A document of which nothing is left stays, with an empty text, and is packed as its end token.
+    """
     return repeats.trim_repeats(docs)
 
 
