@@ -309,3 +309,12 @@ def test_pipeline_stages_on_odd_rows(spark, odd_dir):
         assert kept.schema == docs.schema and 0 < kept.count() <= docs.count()
         docs = kept.checkpoint()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_copies_and_repeated_rows_give_one_row(spark, odd_dir):
+    texts = {1: prose(95, 80), 2: prose(95, 80), 3: prose(96, 80), 4: None, 5: ""}
+    rows = [*texts.items(), (1, texts[1]), (3, texts[3]), (3, texts[3]), (None, prose(97, 80))]
+    docs = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, odd_dir)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, texts[1]), (3, texts[3]), (4, None), (None, prose(97, 80))], key=str)
