@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import chain, monitor, trades
+from ..operators import bars, chain, monitor, trades
 from ..session import materialize, scratch_path
 from ..sinks.tables import append_new_keys, table_exists, write_table
 from ..sources.tables import read_table
@@ -131,7 +131,7 @@ def append_price_history(spark: SparkSession, folder: str, output: str | None =
 
 
 def bounded_watchlist(spark: SparkSession, folder: str, capacity: int = 30) -> DataFrame:
-    return monitor.bounded_watchlist(_decisions(spark, folder), capacity)
+    return monitor.bounded_watchlist(materialize(_decisions(spark, folder)), capacity)
 
 
 def token_monitoring_job(spark: SparkSession, folder: str, capacity: int = 30,
@@ -169,3 +169,8 @@ def launch_outcome_job(spark: SparkSession, folder: str, output: str | None = No
     rows = trades.launch_outcomes(first, monitor.delayed_admission(first, _metrics(spark, folder)), trades.trades(txs),
                                   read_table(spark, folder, "curve_states"), chain.first_pool_per_token(chain.pool_launches(txs)))
     return write_table(spark, rows, "launch_outcomes", output)
+
+
+def trade_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless hourly price bars of every traded token."""
+    return bars.trade_price_bars(trades.trades(read_table(spark, folder, "chain_txs")), read_table(spark, folder, "mint_supply"))

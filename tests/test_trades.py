@@ -56,7 +56,7 @@ def plain_trades(rows: list[dict]) -> list[dict]:
             if kind and len(data) >= 24 and accounts and 0 <= accounts[0] < len(keys):
                 units, lamports = struct.unpack("<QQ", data[8:24])
                 out.append({"signature": row["signature"], "position": position, "mint": keys[accounts[0]], "kind": kind, "units": units,
-                            "lamports": lamports, "wallet": keys[0], "at": row["observed_at"]})
+                            "lamports": lamports, "wallet": keys[0], "at": row["observed_at"], "slot": row["slot"]})
     return out
 
 
@@ -160,3 +160,24 @@ def test_launch_outcomes_match_plain_loops(spark, folder):
         assert (r.created_at, (r.admitted, r.tier), r.buys_1h, r.sells_1h, r.buyers_1h, r.completed_at, r.pool_at) == (
             at, decided[mint], len(buys), len(early[mint]) - len(buys), len({t["wallet"] for t in buys}), done.get(mint), pools.get(mint))
         assert r.hours_to_pool == (pytest.approx((pools[mint] - at).total_seconds() / 3600) if mint in pools else None)
+
+
+def test_price_bars_match_plain_hours(spark, folder):
+    decimals = {r["mint"]: r["decimals"] for r in landed(folder, "mint_supply")}
+    hours = defaultdict(lambda: defaultdict(list))
+    for t in sorted(plain_trades(landed(folder, "chain_txs")), key=lambda t: (t["slot"], t["signature"], t["position"])):
+        if t["units"]:
+            amount, sol = t["units"] / 10 ** decimals.get(t["mint"], 6), t["lamports"] / 1e9
+            hours[t["mint"]][t["at"].replace(minute=0, second=0, microsecond=0)].append((sol / amount, amount, sol))
+    want = {}
+    for mint, by_hour in hours.items():
+        hour, close = min(by_hour), None
+        while hour <= max(by_hour):
+            prices, amounts, sols = zip(*by_hour[hour]) if hour in by_hour else ((close,), (), ())
+            close = prices[-1]
+            want[mint, hour] = (prices[0], max(prices), min(prices), close, sum(amounts), sum(sols), len(sols))
+            hour += dt.timedelta(hours=1)
+    found = [((r.mint, r.hour), tuple(r)[2:]) for r in monitor_plans.trade_price_bars(spark, folder).collect()]
+    assert len(found) == len(want) and any(bar[-1] == 0 for _, bar in found)
+    for key, bar in found:
+        assert bar == pytest.approx(want[key], rel=1e-12)
