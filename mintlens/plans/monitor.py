@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import bars, chain, monitor, trades
+from ..operators import backtest, bars, chain, monitor, trades
 from ..session import materialize, scratch_path
 from ..sinks.tables import append_new_keys, table_exists, write_table
 from ..sources.tables import read_table
@@ -174,3 +174,8 @@ def launch_outcome_job(spark: SparkSession, folder: str, output: str | None = No
 def trade_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Gapless hourly price bars of every traded token."""
     return bars.trade_price_bars(trades.trades(read_table(spark, folder, "chain_txs")), read_table(spark, folder, "mint_supply"))
+
+
+def screen_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What tokens returned after their screening, by checks passed and tier."""
+    return backtest.screen_backtest(_decisions(spark, folder), price_quotes(spark, folder))

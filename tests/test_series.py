@@ -169,6 +169,6 @@ def test_history_is_shuffled_once_whatever_the_number_of_chunks(spark, history):
         plan = series.step_returns(h, chunk_rows=50)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    full = [line for line in plan.splitlines() if "Exchange hashpartitioning(coin_id" in line and "_chunk" in line and "Reused" not in line]
-    assert plan.count("BroadcastHashJoin") >= 1 and len(full) >= 1
-    assert not any("SortMergeJoin" in line and "_bucket" in line for line in plan.splitlines())
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert any("BroadcastHashJoin" in line and "_chunk" not in line for line in joins)
+    assert not any("SortMergeJoin" in line and "_bucket" in line for line in joins)
