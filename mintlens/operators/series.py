@@ -73,7 +73,7 @@ def _chunk_starts(pts: DataFrame, key: Sequence[str], chunk_rows: int) -> DataFr
 
 
 # Number of chunk starts up to a row's minute, by binary search.
-_CHUNK = """CASE WHEN _starts IS NULL THEN 0L ELSE aggregate(sequence(24, 0, -1), 0L, (at, i) ->
+_CHUNK = """CASE WHEN _starts IS NULL THEN 0L ELSE aggregate(sequence(int(log2(size(_starts))), 0, -1), 0L, (at, i) ->
     CASE WHEN at + shiftleft(1, i) <= size(_starts) AND _starts[int(at + shiftleft(1, i) - 1)] <= _bucket
          THEN at + shiftleft(1, i) ELSE at END) END"""
 
