@@ -24,6 +24,10 @@ POOL_PROGRAM = "675kPX9MHTjS2zt1qfr1NYHuzeLXfQM9H24wFSUt1Mp8"
 POOL_INIT_DISCRIMINATOR = "afaf6d1f0d989bed"
 SOL_MINT = "So11111111111111111111111111111111111111112"
 
+# System program, and the first 4 bytes (hex) of the data of its transfer instruction.
+SYSTEM_PROGRAM = "11111111111111111111111111111111"
+TRANSFER_PREFIX = "02000000"
+
 # Pool initialisation: minimum account count and positions of tokens A and B.
 POOL_MIN_ACCOUNTS = 17
 POOL_TOKEN_A = 8

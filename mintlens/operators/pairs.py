@@ -105,6 +105,38 @@ def _money(c: Column) -> Column:
     return F.when(num != "", num.cast("double") * scale)
 
 
+def _amount(c: Column) -> Column:
+    """A shown amount as a number; NULL unless all of it is one, such as ``$1,234.5`` or ``-2.6m``."""
+    s = F.upper(F.regexp_replace(c, r"(?U)[\s$,]", ""))
+    number = F.regexp_extract(s, r"^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))[KMB]?$", 1)
+    unit = F.right(s, F.lit(1))
+    scale = F.when(unit == "K", 1e3).when(unit == "M", 1e6).when(unit == "B", 1e9).otherwise(1.0)
+    return F.when(number != "", number.cast("double") * scale)
+
+
+def pair_trends(captures: DataFrame) -> DataFrame:
+    """How price, liquidity and volume of each pair developed from its first to its latest capture.
+
+    Pairs come from the JSON replies and go by address.  If a capture shows an address more than once, the
+    source of lowest priority counts, then by source name and position.  Growth is NULL where
+    an amount is no number or the first one is 0.
+    """
+    replies = captures.where((F.col("status") == 200) & F.col("priority").isin(1, 2)).select(
+        "capture_id", "observed_at", "priority", "source", F.posexplode(F.from_json("body", PAIRS_BODY)["data"]["newPairs"]).alias("position", "e"))
+    shown = F.struct("observed_at", "capture_id", F.col("e.pairName").alias("pair_name"), *[
+        _amount(F.col(f"e.{c}")).alias(c) for c in ("price", "liquidity", "volume")])
+    rows = replies.where(F.col("e.address").isNotNull()).groupBy("capture_id", F.col("e.address").alias("address")).agg(
+        F.min_by(shown, F.struct("priority", "source", "position", "observed_at")).alias("r"))
+    place = F.struct("r.observed_at", "r.capture_id")
+    ends = rows.groupBy("address").agg(F.count("*").alias("captures"), F.min_by("r", place).alias("a"), F.max_by("r", place).alias("z"))
+
+    def growth(c: str) -> Column:
+        return F.when(F.col(f"a.{c}") != 0, F.col(f"z.{c}") / F.col(f"a.{c}") - 1).alias(f"{c}_growth")
+
+    return ends.select("address", "z.pair_name", "captures", F.col("a.observed_at").alias("first_at"), F.col("z.observed_at").alias("last_at"),
+                       "z.price", "z.liquidity", "z.volume", growth("price"), growth("liquidity"))
+
+
 def _hours(c: Column) -> Column:
     """Parse an age such as ``45m``, ``7h`` or ``2d`` to hours."""
     s = F.lower(F.regexp_replace(c, r"\s", ""))

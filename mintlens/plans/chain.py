@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import solana as S
-from ..operators import chain, curve
+from ..operators import chain, copycats, curve, ingest
 from ..sinks.tables import write_table
 from ..sources.tables import read_table
 
@@ -106,3 +106,10 @@ def market_cap_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def launch_valuation(spark: SparkSession, folder: str) -> DataFrame:
     first = chain.earliest_launch_per_mint(chain.token_launches(_txs(spark, folder)))
     return curve.launch_valuation(_curve_states(spark, folder), first)
+
+
+def copycat_launches(spark: SparkSession, folder: str) -> DataFrame:
+    """Launched tokens that reuse the name of an earlier launch or of a listed coin."""
+    first = chain.earliest_launch_per_mint(chain.token_launches(_txs(spark, folder)))
+    listing = ingest.ranked_listing(read_table(spark, folder, "listing_pages"))
+    return copycats.copycat_launches(first.withColumnRenamed("timestamp", "created_at"), listing)

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import backtest, bars, chain, monitor, trades
+from ..operators import backtest, bars, chain, monitor, trades, wallets
 from ..session import materialize, scratch_path
 from ..sinks.tables import append_new_keys, table_exists, write_table
 from ..sources.tables import read_table
@@ -179,3 +179,19 @@ def trade_price_bars(spark: SparkSession, folder: str) -> DataFrame:
 def screen_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     """What tokens returned after their screening, by checks passed and tier."""
     return backtest.screen_backtest(_decisions(spark, folder), price_quotes(spark, folder))
+
+
+def wallet_profit_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Find the wallets that make money on launched tokens; stored as one table."""
+    return write_table(spark, wallets.wallet_profits(trades.trades(read_table(spark, folder, "chain_txs"))), "wallet_profits", output)
+
+
+def linked_buyers_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Expose tokens whose buyers belong together.
+
+    Stores every linked wallet with its group as ``{output}/wallet_groups`` and the result as ``{output}/linked_buyers``.
+    """
+    txs = read_table(spark, folder, "chain_txs")
+    root = output or scratch_path(spark, "linked_buyers")
+    groups = write_table(spark, wallets.wallet_groups(txs), "wallet_groups", f"{root}/wallet_groups")
+    return write_table(spark, wallets.linked_buyers(trades.trades(txs), groups), "linked_buyers", f"{root}/linked_buyers")

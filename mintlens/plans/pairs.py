@@ -56,3 +56,8 @@ def new_pairs_screen(spark: SparkSession, folder: str, min_liquidity: float = 10
     best = rows.groupBy("capture_id").agg(F.min("priority").alias("priority"))
     rows = rows.join(best, ["capture_id", "priority"], "left_semi")
     return pairs.new_pairs_screen(pairs.typed_pairs(rows), min_liquidity, max_age_hours)
+
+
+def pair_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each new pair from its first to its latest capture."""
+    return pairs.pair_trends(_captures(spark, folder))
