@@ -38,8 +38,8 @@ def early_signal_report(training: DataFrame, features: Sequence[str] = RAW_EARLY
 
 
 def fit_performer_model(training: DataFrame, features: Sequence[str] = RAW_EARLY_COLUMNS, penalty: float = 0.005,
-                        tolerance: float = 1e-12, max_steps: int = 100) -> DataFrame:
-    """Logistic regression of the label on the standardised features, as a small table.
+                        tolerance: float = 1e-12, max_steps: int = 100, label: str = LABEL) -> DataFrame:
+    """Logistic regression of the 0/1 column ``label`` on the standardised features, as a small table.
 
     Minimises the mean log loss plus ``penalty`` times the sum of squared weights (not the
     intercept) by Newton steps.  One aggregation per step sums gradient and curvature over
@@ -48,7 +48,7 @@ def fit_performer_model(training: DataFrame, features: Sequence[str] = RAW_EARLY
     """
     spark = training.sparkSession
     x = [finite_or_zero(F.col(f).cast("double")) for f in features]
-    rows = training.select(F.col(LABEL).cast("double").alias("y"), *[c.alias(f"x{i}") for i, c in enumerate(x)])
+    rows = training.select(F.col(label).cast("double").alias("y"), *[c.alias(f"x{i}") for i, c in enumerate(x)])
     facts = rows.agg(F.count("*").alias("n"), F.avg("y").alias("y"), *[
         f(f"x{i}").alias(f"{name}{i}") for i in range(len(x)) for name, f in (
             ("mean", F.avg), ("deviation", F.stddev_pop), ("low", F.min), ("high", F.max))]).first()
@@ -116,12 +116,12 @@ def score_performers(coins: DataFrame, model: DataFrame) -> DataFrame:
     return coins.withColumn("probability", _chance(_weighted([r.weight for r in table], terms)))
 
 
-def model_quality(scored: DataFrame) -> DataFrame:
+def model_quality(scored: DataFrame, label: str = LABEL) -> DataFrame:
     """Coins, top performers, log loss, accuracy and ranking quality (area under the ROC curve) of scored coins.
 
     Measures are NULL where they have no meaning: all without coins, the area without both kinds of them.
     """
-    y, p = F.col(LABEL).cast("double"), F.col("probability")
+    y, p = F.col(label).cast("double"), F.col("probability")
     chance = F.greatest(F.lit(1e-15), F.least(F.lit(1 - 1e-15), F.when(y == 1, p).otherwise(1 - p)))
     usable = scored.where(p.isNotNull())
     totals = usable.agg(F.count("*").alias("coins"), F.coalesce(F.sum(y), F.lit(0.0)).cast("long").alias("top_performers"),

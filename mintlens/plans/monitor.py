@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import backtest, bars, chain, monitor, trades, wallets
+from ..operators import backtest, bars, chain, monitor, performers, trades, wallets
 from ..session import materialize, scratch_path
 from ..sinks.tables import append_new_keys, table_exists, write_table
 from ..sources.tables import read_table
@@ -161,14 +161,36 @@ def price_history_job(spark: SparkSession, folder: str, output: str | None = Non
         "tx_count_5min", "buy_count_5min", "sell_count_5min", "largest_buy_5min", "monitoring_tier"), "price_history", output)
 
 
+def _launch_outcomes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Outcomes and screening decisions of all launches."""
+    txs = read_table(spark, folder, "chain_txs")
+    first = materialize(_first_launches(spark, folder))
+    decisions = monitor.delayed_admission(first, _metrics(spark, folder))
+    return trades.launch_outcomes(first, decisions, trades.trades(txs), read_table(spark, folder, "curve_states"),
+                                  chain.first_pool_per_token(chain.pool_launches(txs))), decisions
+
+
 def launch_outcome_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Follow every launched token: trading in its first hour, screening result, curve
     completion and first liquidity pool, stored as one table."""
-    txs = read_table(spark, folder, "chain_txs")
-    first = materialize(_first_launches(spark, folder))
-    rows = trades.launch_outcomes(first, monitor.delayed_admission(first, _metrics(spark, folder)), trades.trades(txs),
-                                  read_table(spark, folder, "curve_states"), chain.first_pool_per_token(chain.pool_launches(txs)))
-    return write_table(spark, rows, "launch_outcomes", output)
+    return write_table(spark, _launch_outcomes(spark, folder)[0], "launch_outcomes", output)
+
+
+def launch_model_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predict from a token's first hour whether it gets a liquidity pool, and score every launch.
+
+    Stores the fitted model as ``{output}/model`` (see :func:`performers.score_performers`) and its quality on
+    held-out tokens whose outcome is known as ``{output}/quality``.
+    """
+    seen_until = read_table(spark, folder, "chain_txs").agg(F.max("observed_at")).first()[0]
+    tokens = materialize(trades.launch_examples(*_launch_outcomes(spark, folder), seen_until))
+    known = tokens.where(F.col("reached_pool").isNotNull())
+    root = output or scratch_path(spark, "launch_model")
+    model = write_table(spark, performers.fit_performer_model(
+        known.where(~F.col("held_out")), trades.LAUNCH_FEATURES, label="reached_pool"), "model", f"{root}/model")
+    quality = performers.model_quality(performers.score_performers(known.where("held_out"), model), "reached_pool")
+    write_table(spark, quality.withColumnsRenamed({"coins": "tokens", "top_performers": "reached_pool"}), "quality", f"{root}/quality")
+    return performers.score_performers(tokens, model).select("mint", "held_out", "reached_pool", "probability")
 
 
 def trade_price_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 import statistics
@@ -11,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mintlens.operators import performers, ranks
-from mintlens.plans import market
+from mintlens.operators import performers, ranks, trades
+from mintlens.plans import market, monitor
 from mintlens.session import scratch_path
 
 FEATURES = performers.RAW_EARLY_COLUMNS
@@ -95,3 +96,46 @@ def test_models_without_rows_or_with_one_label(spark):
         assert {r.probability for r in performers.score_performers(coins, model).collect()} == {want}
     empty = performers.score_performers(coins, performers.fit_performer_model(coins.limit(0)))
     assert {r.probability for r in empty.collect()} == {None} and performers.model_quality(empty).first().coins == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_launch_model_reaches_the_optimum(spark, data_root, scale):
+    folder, output = str(data_root / scale), scratch_path(spark, "launch_model")
+    end = spark.read.parquet(f"{folder}/chain_txs.parquet").agg(F.max("observed_at")).first()[0]
+    screened = {r.mint: (r.checks_passed, r.score) for r in monitor.delayed_admission(spark, folder).collect()}
+    want = {}
+    for r in monitor.launch_outcome_job(spark, folder).collect():
+        watched = r.created_at + dt.timedelta(days=8)
+        if r.pool_at is None or r.pool_at >= r.created_at + dt.timedelta(hours=1):
+            reached = int(r.pool_at is not None and r.pool_at < watched) if watched <= end else None
+            want[r.mint] = (reached, [float(v or 0) for v in (r.buys_1h, r.sells_1h, r.buyers_1h, *screened[r.mint])])
+    found = {r.mint: r for r in monitor.launch_model_job(spark, folder, output).collect()}
+    assert {m: r.reached_pool for m, r in found.items()} == {m: y for m, (y, _) in want.items()}
+    held = {m: zlib.crc32(m.encode()) % 5 == 0 for m in want}
+    assert {m: r.held_out for m, r in found.items()} == held
+    fit = [m for m, (y, _) in want.items() if y is not None and not held[m]]
+    x, y = np.array([want[m][1] for m in fit]), np.array([want[m][0] for m in fit])
+    if 0 < y.sum() < len(y):
+        used = x.std(0) > 0
+        w = plain_model(((x - x.mean(0)) / np.where(used, x.std(0), 1))[:, used], y, 0.005)
+        z = ((np.array([v for _, v in want.values()]) - x.mean(0)) / np.where(used, x.std(0), 1))[:, used]
+        p = 1 / (1 + np.exp(-(w[0] + z @ w[1:])))
+    else:
+        p = np.full(len(want), float(y.max()))
+    assert [found[m].probability for m in want] == pytest.approx(list(p), abs=1e-9)
+    quality = spark.read.parquet(f"{output}/quality").first()
+    known = [want[m][0] for m in want if held[m] and want[m][0] is not None]
+    assert (quality.tokens, quality.reached_pool) == (len(known), sum(known))
+    assert not spark.read.parquet(f"{output}/model").isEmpty()
+
+
+def test_launch_outcomes_stay_open_while_a_token_is_watched(spark):
+    start, hour, days = dt.datetime(2026, 11, 1), dt.timedelta(hours=1), dt.timedelta(days=8)
+    second = dt.timedelta(seconds=1)
+    pools = {"early": hour - second, "hour": hour, "last": days - second, "late": days, "none": None, "open": None, "open pool": 2 * hour}
+    rows = [(m, start + second if "open" in m else start, None if p is None else start + p + (second if "open" in m else 0 * second), 1, 2, 3) for m, p in pools.items()]
+    outcomes = spark.createDataFrame(rows, "mint string, created_at timestamp, pool_at timestamp, buys_1h long, sells_1h long, buyers_1h long")
+    decisions = spark.createDataFrame([("hour", 4, 70.0)], "mint string, checks_passed int, score double")
+    found = {r.mint: r for r in trades.launch_examples(outcomes, decisions, start + days).collect()}
+    assert {m: r.reached_pool for m, r in found.items()} == {"hour": 1, "last": 1, "late": 0, "none": 0, "open": None, "open pool": None}
+    assert (found["hour"].score, found["late"].score) == (70.0, None)
