@@ -29,6 +29,8 @@ GROUP_RUNS = 20_000  # runs with one anchor that a task compares at once
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 U64 = np.uint64
+# Random values of the bytes, for a second hash that doesn't depend on the first.
+SYMBOLS = np.random.default_rng(1).integers(0, 1 << 64, 256, U64)
 
 
 def _power(exponent: int) -> np.uint64:
@@ -159,11 +161,11 @@ def column_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.append(False, np.diff(rank[order]) == 0)[:len(order)]
 
 
-def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_strings(batches: Iterator[pa.RecordBatch], group_runs: int) -> Iterator[pa.RecordBatch]:
     """Find repeated strings in open runs sorted by anchor.
 
-    Covered strings have a null ``hash``.  An anchor with too many runs for one
-    task gives each string with its hash instead, to be compared elsewhere.
+    Covered strings have a null ``hash``.  An anchor with more than ``group_runs`` runs
+    gives each string with two hashes instead, 128 bits in all, to be compared elsewhere.
     """
     def strings(rows: pa.Table) -> tuple[np.ndarray, ...]:
         """Row, offset and hash of every string, and the bytes they start in."""
@@ -175,10 +177,9 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         at = starts[row] + offset
         return row, offset, _mix(_string_hashes(data, LENGTH))[at], data, at
 
-    def result(doc: np.ndarray, first: np.ndarray, hashes: np.ndarray | None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(first), pa.nulls(len(doc), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64))],
-            ["doc_id", "first", "hash"])
+    def result(doc: np.ndarray, first: np.ndarray, *hashes: np.ndarray) -> pa.RecordBatch:
+        named = [pa.array(h.view(np.int64)) for h in hashes] or [pa.nulls(len(doc), pa.int64())] * 2
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(first), *named], ["doc_id", "first", "hash", "second"])
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         row, offset, hashes, data, at = strings(rows)
@@ -189,16 +190,17 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         by_place = np.lexsort((first, doc))
         doc, first, some = doc[by_place], first[by_place], some[by_place]
         if not len(some):
-            return result(doc, first, None)
+            return result(doc, first)
         order, equal = column_order(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[some]])
         doc, first = doc[order], first[order]
         lead = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
         later = equal & ((doc != doc[lead]) | (first != first[lead]))
-        return result(doc[later], first[later], None)
+        return result(doc[later], first[later])
 
     def spread(rows: pa.Table) -> pa.RecordBatch:
-        row, offset, hashes, _, _ = strings(rows)
-        return result(rows["doc_id"].to_numpy()[row], rows["first"].to_numpy()[row] + offset, hashes)
+        row, offset, hashes, data, at = strings(rows)
+        second = _mix(_string_hashes(SYMBOLS[data], LENGTH))[at]
+        return result(rows["doc_id"].to_numpy()[row], rows["first"].to_numpy()[row] + offset, hashes, second)
 
     kept, large = None, None
     for batch in batches:
@@ -221,7 +223,7 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if begin:
             yield settle(rows.slice(0, begin))
         kept = rows.slice(begin)
-        if len(kept) > GROUP_RUNS:
+        if len(kept) > group_runs:
             large = anchor[-1]
             yield spread(kept)
             kept = None
@@ -281,14 +283,15 @@ def merged_spans(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int,
         yield data.as_py(), list(zip((begin[a:b] & inside).tolist(), (end[a:b] & inside).tolist()))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, group_runs: int = GROUP_RUNS) -> DataFrame:
     """Every text as bytes with the places of its strings that also start earlier.
 
     ``docs`` needs ``doc_id, text`` (null: empty).  A string starts earlier if it does so in a
     document with a smaller doc_id or before in the same one; null ids come
     first.  Rows that repeat a doc_id count as one document.  Returns ``doc_id, data, rest,
     spans``: ``rest`` holds all columns but the text, and spans are ``{first, n}`` for
-    strings that begin at n places in a row.
+    strings that begin at n places in a row.  More than ``group_runs`` different runs with one
+    anchor are compared by hash, spread over tasks.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -302,10 +305,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     by_doc = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "open")).alias("runs"))
     edges = texts.join(by_doc.where(F.exists("runs", lambda r: r["open"])).hint("shuffle_hash"), "doc_id").mapInArrow(
         _cut_runs, "anchor long, doc_id long, first long, n long, bytes binary").repartition(
-        parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_compare_strings, "doc_id long, first long, hash long")
-    # Strings of very frequent anchors, spread by their own hash.
+        parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
+        lambda batches: _compare_strings(batches, group_runs), "doc_id long, first long, hash long, second long")
+    # Strings of very frequent anchors, spread by their own hashes.
     rest = edges.where("hash IS NOT NULL").selectExpr(
-        "doc_id", "first", "min(struct(doc_id, first)) OVER (PARTITION BY hash) AS lead").where(
+        "doc_id", "first", "min(struct(doc_id, first)) OVER (PARTITION BY hash, second) AS lead").where(
         "lead <> struct(doc_id, first)")
     found = edges.where("hash IS NULL").select("doc_id", "first").union(rest.select("doc_id", "first"))
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", F.lit(1).cast("long").alias("n"))).alias("edges"))
@@ -315,7 +319,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return texts.join(both.hint("shuffle_hash"), "doc_id", "left")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, group_runs: int = GROUP_RUNS) -> DataFrame:
     """What is left of every text without the bytes of strings that also start earlier.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.
@@ -335,7 +339,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch["rest"].field("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.string()]))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return repeated_spans(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
+    return repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), group_runs).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

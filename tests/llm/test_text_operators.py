@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,9 +44,18 @@ def by_id(frame) -> dict:
     return {row.doc_id: row for row in frame.collect()}
 
 
+def plain_fingerprint(text: str) -> int:
+    """Bit by bit, from the hashes of all shingles of three words."""
+    lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+    words = [w for w in re.split(r"[ \t-\r]+", lowered) if w]
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_simhash_components_match_all_pairs(docs, texts):
     found = by_id(simhash.simhash_groups(docs))
-    prints = {3 * i: simhash.fingerprint((t or "").encode()) for i, t in enumerate(texts)}
+    prints = {3 * i: plain_fingerprint(t or "") for i, t in enumerate(texts)}
     group = {i: i for i in prints}
     for _ in prints:
         for a in prints:
@@ -78,9 +89,8 @@ def brute_repeats(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
 
 
 @pytest.mark.parametrize("group_runs", [repeats.GROUP_RUNS, 1])
-def test_repeated_strings_match_brute_force(docs, texts, monkeypatch, group_runs):
-    monkeypatch.setattr(repeats, "GROUP_RUNS", group_runs)
-    found = by_id(repeats.remove_repeats(docs))
+def test_repeated_strings_match_brute_force(docs, texts, group_runs):
+    found = by_id(repeats.remove_repeats(docs, group_runs))
     assert [tuple(found[3 * i])[1:] for i in range(len(texts))] == brute_repeats(texts)
 
 
