@@ -15,6 +15,8 @@ from .ranks import ranked_values
 LABEL = "top_10_performer"
 MODEL_SCHEMA = "feature string, mean double, deviation double, weight double"
 INTERCEPT = "intercept"
+# Mean log losses that differ by less count as equal.
+ROUNDING = 1e-10
 
 
 def early_signal_report(training: DataFrame, features: Sequence[str] = RAW_EARLY_COLUMNS, buckets: int = 10) -> DataFrame:
@@ -38,12 +40,13 @@ def early_signal_report(training: DataFrame, features: Sequence[str] = RAW_EARLY
 
 
 def fit_performer_model(training: DataFrame, features: Sequence[str] = RAW_EARLY_COLUMNS, penalty: float = 0.005,
-                        tolerance: float = 1e-12, max_steps: int = 100, label: str = LABEL) -> DataFrame:
+                        tolerance: float = 1e-8, max_steps: int = 100, label: str = LABEL) -> DataFrame:
     """Logistic regression of the 0/1 column ``label`` on the standardised features, as a small table.
 
     Minimises the mean log loss plus ``penalty`` times the sum of squared weights (not the
     intercept) by Newton steps.  One aggregation per step sums gradient and curvature over
-    all rows; only these few numbers reach the driver.  A feature without spread
+    all rows; only these few numbers reach the driver.  A step shorter than ``tolerance`` is the
+    last one, as it leaves an error of about its square.  A feature without spread
     gets no row.  If all labels are equal, the intercept is infinite; without rows the model is empty.
     """
     spark = training.sparkSession
@@ -80,11 +83,13 @@ def fit_performer_model(training: DataFrame, features: Sequence[str] = RAW_EARLY
     for _ in range(max_steps):
         step = np.linalg.lstsq(curve, slope, rcond=None)[0]
         if slope @ step < tolerance**2:
+            weights = weights - step
             break
         # A full Newton step can overshoot far from the optimum; halve it until the loss falls.
+        # Close to the optimum the loss changes by less than the rounding of its sum over all rows.
         for _ in range(60):
             tried = objective(weights - step)
-            if tried[0] <= loss:
+            if tried[0] <= loss + ROUNDING:
                 break
             step = step / 2
         else:

@@ -98,6 +98,18 @@ def test_models_without_rows_or_with_one_label(spark):
     assert {r.probability for r in empty.collect()} == {None} and performers.model_quality(empty).first().coins == 0
 
 
+def test_fitting_ends_where_rounding_hides_the_loss(spark):
+    pick, tracker = random.Random(3), spark.sparkContext.statusTracker()
+    schema = "top_10_performer int, " + ", ".join(f"{f} double" for f in FEATURES)
+    for size in (300, 1000, 3000):
+        rows = [(int(pick.random() < 0.3), *[pick.lognormvariate(0, 2) for _ in FEATURES]) for _ in range(size)]
+        coins = spark.createDataFrame([(int(y or a > 9), a, *rest) for y, a, *rest in rows], schema)
+        spark.sparkContext.setJobGroup(f"fit {size}", "model of made-up coins")
+        performers.fit_performer_model(coins)
+        assert len(tracker.getJobIdsForGroup(f"fit {size}")) < 40
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.1"])
 def test_launch_model_reaches_the_optimum(spark, data_root, scale):
     folder, output = str(data_root / scale), scratch_path(spark, "launch_model")
