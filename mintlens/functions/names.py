@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,10 @@ def plain_name(name: str | None) -> str | None:
     return "".join(c for c in "".join(letters) if unicodedata.category(c)[0] in "LN") or None
 
 
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
-    """:func:`plain_name` of a column; Spark has no Unicode normal forms."""
-    return names.map(plain_name, na_action="ignore")
+def _name_key(names: pa.Array) -> pa.Array:
+    return pa.array([plain_name(name) for name in names.to_pylist()], pa.string())
+
+
+# plain_name of a column; Spark has no Unicode normal forms.  Not deterministic to Spark, so that a filter on the
+# result does not run it again.
+name_key = F.arrow_udf(_name_key, T.StringType()).asNondeterministic()

@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from mintlens.functions.names import plain_name
+from mintlens.functions.names import name_key, plain_name
 from mintlens.operators import chain, copycats, ingest, pairs
 from mintlens.plans import chain as chain_plans
 from mintlens.plans import pairs as pair_plans
@@ -113,3 +113,9 @@ def test_a_pair_shown_twice_in_a_capture_counts_once(spark):
             (3, "a", 1, 500, body(("x", "failed", "1", "1", "1")), T0)]
     frame = spark.createDataFrame(rows, "capture_id long, source string, priority int, status int, body string, observed_at timestamp")
     assert [tuple(r) for r in pairs.pair_trends(frame).collect()] == [("x", " last ", 2, T0, T0, 3.0, 5000.0, None, 0.5, None)]
+
+
+def test_names_are_read_once(spark):
+    coins = spark.createDataFrame([], "id string, name string")
+    plan = coins.select(name_key("name").alias("key")).where("key IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EvalPython") == 1
