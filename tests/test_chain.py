@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from mintlens.functions import solana as S
-from mintlens.operators import chain
-from mintlens.sources.tables import read_table
+from mintlens.operators import chain, trades
+from mintlens.sources.tables import TRANSACTION_SCHEMA, read_table
 
 
 def test_base58_and_discriminators():
@@ -246,3 +246,10 @@ def test_launch_valuation_matches_latest_read(spark, data_root, scale):
         assert r.completed == (s["virtual_token_reserves"] == 0)
         assert (r.name, r.symbol) == names.get(m, (None, None))
         assert r.reads == reads[m]
+
+
+def test_decoders_run_once_per_transaction(spark):
+    txs = spark.createDataFrame([], TRANSACTION_SCHEMA)
+    for found in (chain.token_launches(txs), chain.pool_launches(txs), chain.launch_metadata(txs), trades.trades(txs)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("EvalPython") == 1, plan
