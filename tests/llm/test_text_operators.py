@@ -270,6 +270,17 @@ def test_menu_of_one_word_entries_is_no_main_text(spark):
     assert found[2].startswith("Home News") and found[3] == "Alone"
 
 
+def test_menu_without_markup_is_known_from_pages_that_mark_it(spark):
+    menu, story = "Home News Sport Culture Travel Money Health Science Video Contact", [prose(110 + i, 40) for i in range(4)]
+    pages = [(0, "http://g.example/0", f"<nav>{menu}</nav><article>{story[0]}</article>"),
+             (1, "http://g.example/1", f"<div>{menu}</div><article>{story[1]}<p>{story[0]}</p></article>"),
+             (2, "http://g.example/2", f"<div>{menu}</div><div>{story[2]}</div><div>{story[0]}</div>"),
+             (3, "http://h.example/3", f"<div>{menu}</div><div>{story[3]}</div>")]
+    found = web_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        0: story[0], 1: f"{story[1]} {story[0]}", 2: f"{story[2]} {story[0]}", 3: f"{menu} {story[3]}"}
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
