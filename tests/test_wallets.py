@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict, deque
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from mintlens.functions import solana as S
 from mintlens.operators import wallets
@@ -61,7 +63,9 @@ def test_profits_match_queues_of_buys(spark, data_root, scale):
     assert_profits(monitor_plans.wallet_profit_job(spark, folder), want)
 
 
-def test_profits_of_busy_wallets_carry_over_spans(spark):
+@pytest.mark.parametrize("most", [0, 50, 10_000])
+def test_profits_of_busy_wallets_carry_over_spans(spark, monkeypatch, most):
+    monkeypatch.setattr(wallets, "BUSY_TRADES", most)
     pick = random.Random(4)
     rows = [{"wallet": pick.choice("aaab"), "mint": pick.choice("xxy"), "slot": pick.randrange(6 * wallets.SPAN_SLOTS), "signature": f"s{i}",
              "position": 0, "kind": pick.choice(["buy", "sell"]), "units": pick.choice([0, 1, 7, 50, 2**64 - 1 if i % 97 == 0 else 13]),
@@ -75,9 +79,17 @@ def test_profits_of_busy_wallets_carry_over_spans(spark):
     want = plain_profits(rows)
     assert want["c"][5:] == pytest.approx((5e-7, 9e-7, 4e-7))
     assert_profits(wallets.wallet_profits(frame), want)
+    unknown = frame.limit(5).withColumn("wallet", F.lit(None).cast("string")).union(frame.limit(5).withColumn("slot", F.lit(None).cast("long")))
+    assert_profits(wallets.wallet_profits(frame.union(unknown)), want)
     assert wallets.wallet_profits(spark.createDataFrame([], TRADES)).isEmpty()
 
 
+def test_trades_of_a_wallet_and_mint_are_shuffled_once(spark):
+    frame = spark.createDataFrame([("a", "x", 1, "s", 0, "buy", Decimal(5), Decimal(7))], TRADES)
+    plan = wallets._matched(wallets._settled_at_once(frame))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def plain_groups(rows: list[dict]) -> dict[str, str]:
     parent = {}
 
